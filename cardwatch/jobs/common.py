@@ -91,3 +91,42 @@ labeled AS (
 # The 95th percentile of labeled amounts, linearly interpolated.
 P95_CTE = r""",
 p95 AS (SELECT quantile_cont(amount, 0.95) AS p95 FROM labeled)"""
+
+_MONEY_OK = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'"
+
+# Distinct valid cardholders with money as numbers.
+VALID_CARDHOLDERS_CTE = r"""
+valid_cardholders AS (
+  SELECT DISTINCT id, current_age, birth_year, birth_month, gender, address,
+         CAST(replace(replace(per_capita_income, '$', ''), ',', '') AS DOUBLE) AS per_capita_income,
+         CAST(replace(replace(yearly_income, '$', ''), ',', '') AS DOUBLE) AS yearly_income,
+         CAST(replace(replace(total_debt, '$', ''), ',', '') AS DOUBLE) AS total_debt
+  FROM cardholders
+  WHERE regexp_full_match(replace(replace(per_capita_income, '$', ''), ',', ''), MONEY_OK)
+    AND regexp_full_match(replace(replace(yearly_income, '$', ''), ',', ''), MONEY_OK)
+    AND (total_debt IS NULL OR regexp_full_match(replace(replace(total_debt, '$', ''), ',', ''), MONEY_OK))
+)""".replace("MONEY_OK", _MONEY_OK)
+
+# Distinct valid cards with typed limit and month/year dates.
+VALID_CARDS_CTE = r"""
+parsed_cards AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(expires, '[0-9]{1,2}/[0-9]{4}')
+          AND CAST(split_part(expires, '/', 1) AS INT) BETWEEN 1 AND 12
+         THEN make_date(CAST(split_part(expires, '/', 2) AS INT), CAST(split_part(expires, '/', 1) AS INT), 1)
+    END AS expires_d,
+    CASE WHEN regexp_full_match(acct_open_date, '[0-9]{1,2}/[0-9]{4}')
+          AND CAST(split_part(acct_open_date, '/', 1) AS INT) BETWEEN 1 AND 12
+         THEN make_date(CAST(split_part(acct_open_date, '/', 2) AS INT),
+                        CAST(split_part(acct_open_date, '/', 1) AS INT), 1)
+    END AS opened_d
+  FROM cards
+),
+valid_cards AS (
+  SELECT DISTINCT id, client_id, card_brand, card_type, card_number, expires_d AS expires, cvv, has_chip,
+         CAST(replace(replace(credit_limit, '$', ''), ',', '') AS DOUBLE) AS credit_limit,
+         opened_d AS acct_open_date, card_on_dark_web
+  FROM parsed_cards
+  WHERE expires_d IS NOT NULL AND opened_d IS NOT NULL
+    AND regexp_full_match(replace(replace(credit_limit, '$', ''), ',', ''), MONEY_OK)
+)""".replace("MONEY_OK", _MONEY_OK)

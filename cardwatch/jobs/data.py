@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.parsing import time_parts
 from cardwatch.jobs import common
-from cardwatch.jobs.common import LABELED_CTE, LABELS_CTE, VALID_TRANSACTIONS_CTE
+from cardwatch.jobs.common import (
+    LABELED_CTE, LABELS_CTE, VALID_CARDHOLDERS_CTE, VALID_CARDS_CTE, VALID_TRANSACTIONS_CTE,
+)
 from cardwatch.operators.stats import high_amount_flag as flag_high_amounts
 from cardwatch.plans import audits, reports
 from cardwatch.plans.labeling import unlabeled_transactions as unlabeled_plan
@@ -53,37 +55,8 @@ def ingest_mcc_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_TRANSACTIONS_SQL = "WITH" + VALID_TRANSACTIONS_CTE + "\nSELECT * FROM valid_txns"
 INGEST_FRAUD_LABELS_SQL = "WITH" + LABELS_CTE + "\nSELECT * FROM labels"
-INGEST_CARDHOLDERS_SQL = r"""
-SELECT DISTINCT id, current_age, birth_year, birth_month, gender, address,
-       CAST(replace(replace(per_capita_income, '$', ''), ',', '') AS DOUBLE) AS per_capita_income,
-       CAST(replace(replace(yearly_income, '$', ''), ',', '') AS DOUBLE) AS yearly_income,
-       CAST(replace(replace(total_debt, '$', ''), ',', '') AS DOUBLE) AS total_debt
-FROM cardholders
-WHERE regexp_full_match(replace(replace(per_capita_income, '$', ''), ',', ''), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-  AND regexp_full_match(replace(replace(yearly_income, '$', ''), ',', ''), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-  AND (total_debt IS NULL OR regexp_full_match(replace(replace(total_debt, '$', ''), ',', ''),
-                                               '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))
-"""
-INGEST_CARDS_SQL = r"""
-WITH parsed AS (
-  SELECT *,
-    CASE WHEN regexp_full_match(expires, '[0-9]{1,2}/[0-9]{4}')
-          AND CAST(split_part(expires, '/', 1) AS INT) BETWEEN 1 AND 12
-         THEN make_date(CAST(split_part(expires, '/', 2) AS INT), CAST(split_part(expires, '/', 1) AS INT), 1)
-    END AS expires_d,
-    CASE WHEN regexp_full_match(acct_open_date, '[0-9]{1,2}/[0-9]{4}')
-          AND CAST(split_part(acct_open_date, '/', 1) AS INT) BETWEEN 1 AND 12
-         THEN make_date(CAST(split_part(acct_open_date, '/', 2) AS INT), CAST(split_part(acct_open_date, '/', 1) AS INT), 1)
-    END AS opened_d
-  FROM cards
-)
-SELECT DISTINCT id, client_id, card_brand, card_type, card_number, expires_d AS expires, cvv, has_chip,
-       CAST(replace(replace(credit_limit, '$', ''), ',', '') AS DOUBLE) AS credit_limit,
-       opened_d AS acct_open_date, card_on_dark_web
-FROM parsed
-WHERE expires_d IS NOT NULL AND opened_d IS NOT NULL
-  AND regexp_full_match(replace(replace(credit_limit, '$', ''), ',', ''), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-"""
+INGEST_CARDHOLDERS_SQL = "WITH" + VALID_CARDHOLDERS_CTE + "\nSELECT * FROM valid_cardholders"
+INGEST_CARDS_SQL = "WITH" + VALID_CARDS_CTE + "\nSELECT * FROM valid_cards"
 INGEST_MCC_CODES_SQL = r"""
 SELECT DISTINCT CAST(code AS BIGINT) AS mcc, description FROM mcc_codes
 WHERE regexp_full_match(code, '[+-]?[0-9]+') AND TRY_CAST(code AS BIGINT) IS NOT NULL
@@ -264,12 +237,8 @@ def cardholder_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                             common.valid_cardholders(spark, data_dir))
 
 
-CARDHOLDER_FRAUD_PROFILE_SQL = "WITH" + LABELED_CTE + r"""
-SELECT client_id,
-       client_id IN (SELECT id FROM cardholders
-                     WHERE regexp_full_match(replace(replace(per_capita_income, '$', ''), ',', ''), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-                       AND regexp_full_match(replace(replace(yearly_income, '$', ''), ',', ''), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-                       AND (total_debt IS NULL OR regexp_full_match(replace(replace(total_debt, '$', ''), ',', ''), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))) AS known,
+CARDHOLDER_FRAUD_PROFILE_SQL = "WITH" + LABELED_CTE + "," + VALID_CARDHOLDERS_CTE + r"""
+SELECT client_id, client_id IN (SELECT id FROM valid_cardholders) AS known,
        count(*) AS transactions, count(DISTINCT card_id) AS cards, avg(amount) AS mean_transaction,
        CAST(count(*) FILTER (WHERE fraud_label = 1) AS BIGINT) AS fraud_count
 FROM labeled GROUP BY client_id
