@@ -28,8 +28,8 @@ from cardwatch.session import scratch_path
 class Workspace:
     """A fresh folder below the checkpoint root where one run writes its tables."""
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.root = scratch_path(spark, name)
+    def __init__(self, spark: SparkSession, name: str, root: str | None = None):
+        self.root = root or scratch_path(spark, name)
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         return write_and_read(df, f"{self.root}/{name}")
