@@ -38,26 +38,36 @@ def _quarantine(raw: DataFrame, reason) -> DataFrame:
             .dropDuplicates())
 
 
+def transaction_reason():
+    """Why a raw transaction row is invalid, or NULL when it is valid."""
+    return (F.when(F.col("amount").isNull(), F.lit("amount is missing"))
+            .when(parse_money("amount").isNull(), F.lit("amount is not a number"))
+            .when(F.col("date").isNull(), F.lit("date is missing"))
+            .when(parse_local_time("date").isNull(), F.lit("date is not a local time YYYY-MM-DD HH:MM:SS"))
+            .when(F.col("id").isNull(), F.lit("id is missing")))
+
+
+def typed_transactions(raw: DataFrame) -> DataFrame:
+    """Valid raw rows typed: amount a signed double, date a timestamp without zone.
+
+    Repeated deliveries are not removed here; batch and streaming ingest
+    remove them in their own way.
+    """
+    return (raw.withColumn("_reason", transaction_reason())
+            .where(F.col("_reason").isNull())
+            .select("id", parse_local_time("date").alias("date"), "client_id", "card_id",
+                    parse_money("amount").alias("amount"), "use_chip", "merchant_id",
+                    "merchant_city", "merchant_state", "zip", "mcc", "errors"))
+
+
 def ingest_transactions(raw: DataFrame) -> Ingested:
     """Type amount and date; reject rows whose amount or date is unreadable.
 
     Output: one row per distinct valid transaction, amount as a double with its
     sign, date as a timestamp without zone; other columns unchanged.
     """
-    amount = parse_money("amount")
-    date = parse_local_time("date")
-    reason = (F.when(F.col("amount").isNull(), F.lit("amount is missing"))
-              .when(amount.isNull(), F.lit("amount is not a number"))
-              .when(F.col("date").isNull(), F.lit("date is missing"))
-              .when(date.isNull(), F.lit("date is not a local time YYYY-MM-DD HH:MM:SS"))
-              .when(F.col("id").isNull(), F.lit("id is missing")))
-    valid = (raw.withColumn("_reason", reason)
-             .where(F.col("_reason").isNull())
-             .select("id", date.alias("date"), "client_id", "card_id",
-                     amount.alias("amount"), "use_chip", "merchant_id",
-                     "merchant_city", "merchant_state", "zip", "mcc", "errors")
-             .dropDuplicates(["id"]))
-    return Ingested(valid, _quarantine(raw, reason))
+    valid = typed_transactions(raw).dropDuplicates(["id"])
+    return Ingested(valid, _quarantine(raw, transaction_reason()))
 
 
 def ingest_fraud_labels(raw: DataFrame) -> Ingested:
