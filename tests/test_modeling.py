@@ -60,3 +60,13 @@ def test_models_find_signal_on_held_out_rows(run):
 def test_saved_model_reloads(run):
     model = run.model("random_forest")
     assert model.getNumTrees == 10
+
+
+def test_fraud_detection_run_reports_both_models(spark):
+    from cardwatch.jobs import pipeline
+    rows = pipeline.fraud_detection_run(spark, data_dir("sf0.001"), forest=training.ForestConfig(trees=5, max_depth=4),
+                                        boosting=training.BoostingConfig(rounds=5, max_depth=3)).collect()
+    assert sorted(r.model for r in rows) == ["boosted_trees", "random_forest"]
+    for r in rows:
+        for value in (r.accuracy, r.precision, r.recall, r.f1, r.roc_auc, r.pr_auc, r.cv_mean, r.cv_std):
+            assert 0.0 <= value <= 1.0
