@@ -118,18 +118,18 @@ ENCODING_MAPPING_SQL = ("WITH" + LABELED_CTE + ",\n" + _dictionary_sql("labeled"
 
 def clean_transactions_table(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
     """Cleaned labeled transactions, written; the fitted dictionary is kept in ``ws``."""
-    labeled = common.labeled(spark, data_dir)
+    labeled = ws.materialize(common.labeled(spark, data_dir), "labeled_transactions")
     dictionary = transaction_dictionary(labeled, ws)
     return ws.materialize(cleaning.clean_transactions(labeled, dictionary), "clean_transactions")
 
 
 def clean_users_table(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
-    holders = common.valid_cardholders(spark, data_dir)
+    holders = ws.materialize(common.valid_cardholders(spark, data_dir), "cardholders")
     return ws.materialize(cleaning.clean_users(holders, user_dictionary(holders, ws)), "clean_users")
 
 
 def clean_cards_table(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
-    cards = common.valid_cards(spark, data_dir)
+    cards = ws.materialize(common.valid_cards(spark, data_dir), "cards")
     return ws.materialize(cleaning.clean_cards(cards, card_dictionary(cards, ws)), "clean_cards")
 
 

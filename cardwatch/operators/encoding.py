@@ -43,8 +43,12 @@ def _typed_value(column: str, slot: str) -> list:
     return [(F.col(column) if s == slot else F.lit(None)).cast(casts[s]).alias(s) for s in SLOTS]
 
 
-def fit_dictionaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fit one dictionary per column of ``df``; see the module notes for the codes."""
+def fit_dictionaries(df: DataFrame, columns: Sequence[str], buckets: int = 64) -> DataFrame:
+    """Fit one dictionary per column of ``df``; see the module notes for the codes.
+
+    ``buckets`` order-preserving buckets per column spread the ranking over
+    that many window partitions.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), *_typed_value(c, _slot(types[c])))
                         for c in columns])
@@ -54,7 +58,7 @@ def fit_dictionaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     order_key = F.coalesce(F.col("int_value").cast("double"), F.col("num_value"),
                            string_order_key(F.col("str_value")))
     bucketed = with_quantile_buckets(present.withColumn("_one", F.lit(1)), order_key,
-                                     partition_by=["column_name"])
+                                     partition_by=["column_name"], buckets=buckets, accuracy=1_000)
     ranked = running_totals(bucketed, [F.col(s) for s in SLOTS], ["_one"], partition_by=["column_name"])
     coded = ranked.select("column_name", *SLOTS, F.col("before__one").cast("int").alias("code"))
     sizes = present.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("code"))

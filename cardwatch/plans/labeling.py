@@ -1,8 +1,8 @@
 """Attach fraud labels to transactions.
 
-Both inputs are large and both are already grouped by the transaction id
-during ingest, so the label join is a sort-merge join whose two sides arrive
-partitioned on the key: no extra exchange is planned for it.
+Both inputs are large.  The planner broadcasts the label table while its
+stored size is under the broadcast threshold and otherwise plans a
+sort-merge join on the transaction id.
 """
 
 from __future__ import annotations
