@@ -31,8 +31,8 @@ def exact_percentile(df: DataFrame, column: str, q: float) -> DataFrame:
     n = F.sum("_c")
     p = F.lit(q) * (n - 1)
     i = F.floor(p)
-    stats = ranked.agg(n.alias("n"), p.alias("p"), i.alias("i"))
-    with_stats = ranked.select("*", *[stats.select(name).scalar().alias(name) for name in ("n", "i", "p")])
+    stats = ranked.agg(F.struct(n.alias("n"), p.alias("p"), i.alias("i"))).scalar()
+    with_stats = ranked.select("*", *[stats.getField(name).alias(name) for name in ("n", "i", "p")])
     lower = F.max(F.when(F.col("before__c") <= F.col("i"), F.col("_v")))
     upper = F.max(F.when(F.col("before__c") <= F.col("i") + 1, F.col("_v")))
     picked = with_stats.agg(lower.alias("lo"), upper.alias("hi"),
@@ -56,7 +56,8 @@ def high_amount_flag(labeled: DataFrame, q: float = 0.95, column: str = "amount"
     """Add ``high_amount``: 1 where the amount is strictly above its ``q`` percentile.
 
     The threshold is a one-row result used as a scalar subquery, evaluated once
-    and shipped to every task; NULL amounts get 0.
+    and shipped to every task; NULL amounts get 0.  One-row statistics in
+    this module are packed into a single struct subquery for the same reason.
     """
     threshold = exact_percentile(labeled, column, q).select("value").scalar()
     return labeled.withColumn("high_amount", F.when(F.col(column) > threshold, 1).otherwise(0))
@@ -70,11 +71,11 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     Columns: ``bin``, ``lower``, ``upper``, ``transactions``.
     """
     values = df.where(F.col(column).isNotNull())
-    bounds = values.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
-    lo = bounds.select(F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5)
-                       .otherwise(F.col("lo"))).scalar()
-    hi = bounds.select(F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5)
-                       .otherwise(F.col("hi"))).scalar()
+    lo_v, hi_v = F.min(column), F.max(column)
+    bounds = values.agg(F.struct(
+        F.when(lo_v == hi_v, lo_v - 0.5).otherwise(lo_v).alias("lo"),
+        F.when(lo_v == hi_v, hi_v + 0.5).otherwise(hi_v).alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = (hi - lo) / F.lit(float(bins))
     v = F.col(column)
     guess = F.least(F.greatest(F.floor((v - lo) / width), F.lit(0)), F.lit(bins - 1))
@@ -111,12 +112,10 @@ def gaussian_kde(df: DataFrame, column: str, points: int = 200, bins: int = 50,
     Columns: ``point``, ``x``, ``density``, ``scaled``.
     """
     values = df.where(F.col(column).isNotNull())
-    stats = values.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
-                       F.count(F.lit(1)).alias("n"), F.stddev_samp(column).alias("sd"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    n = stats.select("n").scalar()
-    h = stats.select(F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).scalar()
+    count = F.count(F.lit(1))
+    stats = values.agg(F.struct(F.min(column).alias("lo"), F.max(column).alias("hi"), count.alias("n"),
+                                (F.stddev_samp(column) * F.pow(count.cast("double"), F.lit(-0.2))).alias("h"))).scalar()
+    lo, hi, n, h = (stats.getField(f) for f in ("lo", "hi", "n", "h"))
     step = (hi - lo) / F.lit(float(points - 1))
     counts = values.groupBy(F.col(column).alias("_a")).agg(F.count(F.lit(1)).alias("_c"))
     first = F.greatest(F.ceil((F.col("_a") - F.lit(cutoff) * h - lo) / step), F.lit(0))
