@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.jobs import common
+from cardwatch.jobs.common import LABELED_CTE
 from cardwatch.jobs.features import Workspace, feature_table_in
 from cardwatch.operators import evaluation as ev
 from cardwatch.operators.joins import broadcast_if_small, write_and_read
@@ -149,17 +150,55 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return TrainingRun(spark, data_dir).split().select("transaction_id", "fraud_label", "is_test")
 
 
+# Rows with label 0/1 ranked per class by the seeded hash; exact test quotas by largest remainder.
+SPLIT_CTE = LABELED_CTE + r""",
+model_rows AS (SELECT transaction_id, fraud_label FROM labeled WHERE fraud_label IN (0, 1)),
+class_sizes AS (SELECT fraud_label, count(*) AS n_class FROM model_rows GROUP BY fraud_label),
+totals AS (SELECT sum(n_class) AS n, CAST(ceil(0.2 * sum(n_class)) AS BIGINT) AS test_n FROM class_sizes),
+shares AS (SELECT c.fraud_label, (t.test_n * c.n_class) // t.n AS base, (t.test_n * c.n_class) % t.n AS rem,
+                  t.test_n FROM class_sizes c, totals t),
+quotas AS (SELECT fraud_label, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, fraud_label)
+                                             <= test_n - sum(base) OVER () THEN 1 ELSE 0 END AS quota
+           FROM shares),
+split AS (
+  SELECT r.transaction_id, r.fraud_label,
+         row_number() OVER (PARTITION BY r.fraud_label
+                            ORDER BY substr(md5('split:42:' || CAST(r.transaction_id AS VARCHAR)), 1, 15),
+                                     r.transaction_id) - 1 < q.quota AS is_test
+  FROM model_rows r JOIN quotas q USING (fraud_label)
+)"""
+
+STRATIFIED_SPLIT_SQL = "WITH" + SPLIT_CTE + "\nSELECT transaction_id, fraud_label, is_test FROM split"
+
+
 def stratified_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded five-fold assignment of the training rows, class shares kept in each fold."""
     train = TrainingRun(spark, data_dir).train_rows()
     return stratified_folds(train, folds=5, seed=42).select("transaction_id", "fraud_label", "fold")
 
 
+STRATIFIED_KFOLD_SQL = "WITH" + SPLIT_CTE + r"""
+SELECT transaction_id, fraud_label,
+       CAST((row_number() OVER (PARTITION BY fraud_label
+                                ORDER BY substr(md5('fold:42:' || CAST(transaction_id AS VARCHAR)), 1, 15),
+                                         transaction_id) - 1) % 5 AS INT) AS fold
+FROM split WHERE NOT is_test
+"""
+
+
 def positive_class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training negatives over positives, counted before oversampling."""
     return weight_of(TrainingRun(spark, data_dir).train_rows())
 
 
+POSITIVE_CLASS_WEIGHT_SQL = "WITH" + SPLIT_CTE + r"""
+SELECT count(*) FILTER (WHERE fraud_label = 0) AS negatives, count(*) FILTER (WHERE fraud_label = 1) AS positives,
+       CASE WHEN count(*) FILTER (WHERE fraud_label = 1) > 0
+            THEN count(*) FILTER (WHERE fraud_label = 0) / count(*) FILTER (WHERE fraud_label = 1) END AS weight
+FROM split WHERE NOT is_test
+"""
+
+
 def smote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows plus interpolated fraud rows until both classes are equal (exact neighbours)."""
     return TrainingRun(spark, data_dir).oversampled(exact=True)
@@ -192,6 +231,21 @@ def leakage_free_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("merchant_fraud_rate", F.lit(0.0)).alias("merchant_fraud_rate")))
 
 
+LEAKAGE_FREE_FEATURE_TABLE_SQL = "WITH" + SPLIT_CTE + r""",
+rows AS (SELECT l.transaction_id, l.fraud_label, l.card_id, l.amount, l.merchant_id, s.is_test
+         FROM labeled l JOIN split s USING (transaction_id)),
+train AS (SELECT * FROM rows WHERE NOT is_test),
+card_stats AS (SELECT card_id, CAST(sum(fraud_label) AS BIGINT) AS fraud_count, avg(amount) AS mean_transaction,
+                      stddev_samp(amount) AS std_transaction, max(amount) AS max_transaction
+               FROM train GROUP BY card_id),
+merchant_stats AS (SELECT merchant_id, avg(fraud_label) AS merchant_fraud_rate FROM train GROUP BY merchant_id)
+SELECT r.transaction_id, r.fraud_label, r.is_test, coalesce(c.fraud_count, 0) AS fraud_count,
+       c.mean_transaction, c.std_transaction, c.max_transaction,
+       coalesce(m.merchant_fraud_rate, 0.0) AS merchant_fraud_rate
+FROM rows r LEFT JOIN card_stats c USING (card_id) LEFT JOIN merchant_stats m USING (merchant_id)
+"""
+
+
 # --- models -----------------------------------------------------------------------
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,3 +70,12 @@ def test_fraud_detection_run_reports_both_models(spark):
     for r in rows:
         for value in (r.accuracy, r.precision, r.recall, r.f1, r.roc_auc, r.pr_auc, r.cv_mean, r.cv_std):
             assert 0.0 <= value <= 1.0
+
+
+@pytest.mark.parametrize("name", ["stratified_split", "stratified_kfold", "positive_class_weight",
+                                  "leakage_free_feature_table"])
+def test_split_jobs_match_sql(spark, duck_small, name):
+    from tests.compare import assert_same_rows
+    actual = getattr(modeling, name)(spark, data_dir("sf0.01")).toPandas()
+    expected = duck_small.sql(getattr(modeling, name.upper() + "_SQL")).df()
+    assert_same_rows(actual, expected)
