@@ -116,20 +116,29 @@ ENCODING_MAPPING_SQL = ("WITH" + LABELED_CTE + ",\n" + _dictionary_sql("labeled"
                         + "\nFROM labeled l")
 
 
-def clean_transactions_table(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
-    """Cleaned labeled transactions, written; the fitted dictionary is kept in ``ws``."""
-    labeled = ws.materialize(common.labeled(spark, data_dir), "labeled_transactions")
+def clean_transactions_table(spark: SparkSession, data_dir: str, ws: Workspace,
+                             labeled: DataFrame | None = None) -> DataFrame:
+    """Cleaned labeled transactions, written; the fitted dictionary is kept in ``ws``.
+
+    ``labeled`` defaults to the labeled transactions of the exports in ``data_dir``.
+    """
+    source = labeled if labeled is not None else common.labeled(spark, data_dir)
+    labeled = ws.materialize(source, "labeled_transactions")
     dictionary = transaction_dictionary(labeled, ws)
     return ws.materialize(cleaning.clean_transactions(labeled, dictionary), "clean_transactions")
 
 
-def clean_users_table(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
-    holders = ws.materialize(common.valid_cardholders(spark, data_dir), "cardholders")
+def clean_users_table(spark: SparkSession, data_dir: str, ws: Workspace,
+                      cardholders: DataFrame | None = None) -> DataFrame:
+    source = cardholders if cardholders is not None else common.valid_cardholders(spark, data_dir)
+    holders = ws.materialize(source, "cardholders")
     return ws.materialize(cleaning.clean_users(holders, user_dictionary(holders, ws)), "clean_users")
 
 
-def clean_cards_table(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
-    cards = ws.materialize(common.valid_cards(spark, data_dir), "cards")
+def clean_cards_table(spark: SparkSession, data_dir: str, ws: Workspace,
+                      cards: DataFrame | None = None) -> DataFrame:
+    source = cards if cards is not None else common.valid_cards(spark, data_dir)
+    cards = ws.materialize(source, "cards")
     return ws.materialize(cleaning.clean_cards(cards, card_dictionary(cards, ws)), "clean_cards")
 
 
@@ -177,11 +186,17 @@ CLEAN_CARDS_SQL = "WITH" + _CLEAN_CARDS_CTE + "\nSELECT * FROM clean_cards"
 
 # --- feature table ----------------------------------------------------------
 
-def feature_table_in(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
-    """Build, write and return the feature table inside an existing workspace."""
-    clean_txns = clean_transactions_table(spark, data_dir, ws)
-    users = clean_users_table(spark, data_dir, ws)
-    cards = clean_cards_table(spark, data_dir, ws)
+def feature_table_in(spark: SparkSession, data_dir: str, ws: Workspace,
+                     inputs: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Build, write and return the feature table inside an existing workspace.
+
+    ``inputs`` may supply already ingested ``labeled``, ``cardholders`` and
+    ``cards`` tables; otherwise they are derived from the exports in ``data_dir``.
+    """
+    given = inputs or {}
+    clean_txns = clean_transactions_table(spark, data_dir, ws, given.get("labeled"))
+    users = clean_users_table(spark, data_dir, ws, given.get("cardholders"))
+    cards = clean_cards_table(spark, data_dir, ws, given.get("cards"))
     features = assemble_features(clean_txns, users, cards, materialize=ws.materialize)
     return ws.materialize(features, "feature_table")
 

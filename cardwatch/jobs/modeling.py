@@ -63,6 +63,7 @@ class TrainingRun:
         digest = hashlib.sha1(repr((data_dir, forest, boosting, seed)).encode()).hexdigest()[:16]
         self.root = stable_path(spark, "runs", digest)
         self.ws = Workspace(spark, "run", root=f"{self.root}/tables")
+        self.inputs: dict[str, DataFrame] | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -73,7 +74,7 @@ class TrainingRun:
         path = f"{self.ws.root}/feature_table"
         if _exists(self.spark, path):
             return self.spark.read.parquet(path)
-        return feature_table_in(self.spark, self.data_dir, self.ws)
+        return feature_table_in(self.spark, self.data_dir, self.ws, self.inputs)
 
     def split(self) -> DataFrame:
         path = self.path("split")
@@ -332,9 +333,9 @@ def model_features_for(run: TrainingRun, rows: DataFrame, gaps: DataFrame) -> Da
         .alias("features"))
 
 
-def score_unlabeled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every unlabeled valid transaction with the saved forest."""
-    run = TrainingRun(spark, data_dir)
+def score_unlabeled_transactions(spark: SparkSession, data_dir: str, run: TrainingRun | None = None) -> DataFrame:
+    """Score every unlabeled valid transaction with the saved forest of ``run`` (default settings if omitted)."""
+    run = run or TrainingRun(spark, data_dir)
     txns = common.valid_transactions(spark, data_dir)
     labels = common.valid_labels(spark, data_dir)
     unlabeled = txns.join(labels, txns["id"] == labels["transaction_id"], "left_anti") \

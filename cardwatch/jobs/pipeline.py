@@ -9,6 +9,7 @@ from cardwatch.jobs import common, modeling
 from cardwatch.operators.profile import correlation_matrix, table_profile
 from cardwatch.operators.stats import gaussian_kde, histogram
 from cardwatch.plans import reports
+from cardwatch.plans.labeling import labeled_transactions
 from cardwatch.sources import ingest
 
 
@@ -53,10 +54,13 @@ def fraud_detection_run(spark: SparkSession, data_dir: str, forest=None, boostin
     """
     settings = {k: v for k, v in (("forest", forest), ("boosting", boosting)) if v is not None}
     run = modeling.TrainingRun(spark, data_dir, **settings)
+    typed = {}
     for name, fn in (("card_txns", ingest.ingest_transactions), ("fraud_labels", ingest.ingest_fraud_labels),
                      ("cardholders", ingest.ingest_cardholders), ("cards", ingest.ingest_cards),
                      ("mcc_codes", ingest.ingest_mcc_codes)):
-        ingest.write_ingested(fn(common.raw(spark, data_dir, name)), run.path(f"ingest/{name}"))
+        typed[name] = ingest.write_ingested(fn(common.raw(spark, data_dir, name)), run.path(f"ingest/{name}")).valid
+    run.inputs = {"labeled": labeled_transactions(typed["card_txns"], typed["fraud_labels"]),
+                  "cardholders": typed["cardholders"], "cards": typed["cards"]}
     _write_all(spark, exploration_tables(run.features()), run.path("exploration"))
     metrics = modeling.train_and_evaluate_run(run)
     return metrics.select("model", *[F.col(c).cast("double") for c in

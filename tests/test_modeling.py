@@ -79,3 +79,12 @@ def test_split_jobs_match_sql(spark, duck_small, name):
     actual = getattr(modeling, name)(spark, data_dir("sf0.01")).toPandas()
     expected = duck_small.sql(getattr(modeling, name.upper() + "_SQL")).df()
     assert_same_rows(actual, expected)
+
+
+def test_scores_every_unlabeled_transaction(spark, run):
+    scored = modeling.score_unlabeled_transactions(spark, data_dir("sf0.001"), run=run)
+    unlabeled = modeling.common.valid_transactions(spark, data_dir("sf0.001")).join(
+        modeling.common.valid_labels(spark, data_dir("sf0.001")).withColumnRenamed("transaction_id", "id"),
+        "id", "left_anti")
+    assert scored.count() == unlabeled.count()
+    assert scored.where((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).count() == 0
