@@ -19,7 +19,7 @@ from cardwatch.operators.profile import table_profile as profile
 from cardwatch.operators.stats import (
     approx_percentile, exact_percentile, gaussian_kde, high_amount_flag as flag_high, histogram,
 )
-from cardwatch.operators.timegaps import global_gap, sequence_within
+from cardwatch.operators.timegaps import global_gap, sequence_within, time_order_position
 from cardwatch.plans import cleaning
 from cardwatch.plans.features import feature_table as assemble_features
 from cardwatch.session import scratch_path
@@ -390,3 +390,14 @@ SELECT id AS transaction_id, card_id,
          AS seconds_since_card_last
 FROM valid_txns
 """
+
+
+def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeled transactions with their 0-based position in (date, transaction_id) order."""
+    labeled = common.labeled(spark, data_dir).select("transaction_id", "date")
+    return time_order_position(labeled, "date", "transaction_id")
+
+
+SORT_BY_TIME_SQL = "WITH" + LABELED_CTE + r"""
+SELECT transaction_id, date, row_number() OVER (ORDER BY date, transaction_id) - 1 AS position FROM labeled
+"""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.parsing import seconds_between
-from cardwatch.operators.ordered import BUCKET, previous_value, running_totals
+from cardwatch.operators.ordered import BUCKET, previous_value, running_totals, with_quantile_buckets
 
 
 def distinct_time_predecessors(df: DataFrame, time_col: str, id_col: str) -> DataFrame:
@@ -61,3 +61,17 @@ def sequence_within(df: DataFrame, entity: str, time_col: str, id_col: str,
     return (with_prev.withColumn(sequence_out, (F.col("before__one") + 1).cast("long"))
             .withColumn(gap_out, seconds_between("_prev_time", time_col))
             .drop(BUCKET, "_one", "before__one", "_prev_time"))
+
+
+def time_order_position(df: DataFrame, time_col: str, id_col: str, out: str = "position") -> DataFrame:
+    """0-based position of every row when the whole table is ordered by (time, id).
+
+    Buckets are approximate quantiles of a numeric key that never decreases
+    along (time, id) (seconds scaled by 1e9, plus the id), so rows sharing one
+    busy timestamp still spread over many buckets.
+    """
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time_col))
+    key = seconds.cast("double") * F.lit(1e9) + F.col(id_col).cast("double")
+    bucketed = with_quantile_buckets(df.withColumn("_one", F.lit(1)), key)
+    ranked = running_totals(bucketed, [F.col(time_col), F.col(id_col)], ["_one"])
+    return ranked.select(*df.columns, F.col("before__one").alias(out))

@@ -24,6 +24,7 @@ CASES = [
     ("amount_kde", features.AMOUNT_KDE_SQL, ["point"]),
     ("time_since_last", features.TIME_SINCE_LAST_SQL, ["transaction_id"]),
     ("time_since_last_per_card", features.TIME_SINCE_LAST_PER_CARD_SQL, ["transaction_id"]),
+    ("sort_by_time", features.SORT_BY_TIME_SQL, ["transaction_id"]),
 ]
 
 
