@@ -1,4 +1,4 @@
-"""Loading helpers shared by the jobs, and SQL fragments for reference queries.
+"""Loading helpers shared by the jobs, and SQL fragments for plain-SQL statements of the jobs.
 
 Each job takes the folder that holds the five raw tables (``card_txns``,
 ``fraud_labels``, ``cardholders``, ``cards``, ``mcc_codes``) and returns a
@@ -50,7 +50,7 @@ def labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeled_transactions(valid_transactions(spark, data_dir), valid_labels(spark, data_dir))
 
 
-# --- reference SQL fragments (DuckDB dialect) -------------------------------
+# --- plain-SQL fragments (DuckDB dialect) ----------------------------------
 
 # Distinct valid transactions: money and time parse, exact copies once.
 VALID_TRANSACTIONS_CTE = r"""

@@ -67,7 +67,8 @@ def feature_table(clean_txns: DataFrame, users: DataFrame, cards: DataFrame,
     ``high_amount`` flags amounts strictly above the exact 95th percentile;
     ``time_since_last_transaction`` is the global gap in (date, id) order; card
     statistics and merchant rates are computed over every row, its own label
-    included, as the original method does.  -1 labels count as -1.
+    included (see ``leakage_free_feature_table`` for the alternative).
+    -1 labels count as -1.
     """
     def side(df: DataFrame, name: str) -> DataFrame:
         return broadcast_if_small(materialize(df, name), max_broadcast_rows)

@@ -5,7 +5,7 @@ Model inputs are rows with ``transaction_id``, ``fraud_label`` and a
 the oversampler returns.  ``array_to_vector`` turns the array into an ML
 vector without a Python UDF.
 
-Defaults follow the original method: a 100-tree random forest with balanced
+Defaults: a 100-tree random forest with balanced
 class weights and three features tried per split, and 100 rounds of boosted
 trees at learning rate 0.1 with fraud rows weighted by the training
 negatives-to-positives ratio counted before oversampling.  Spark's learners

@@ -1,4 +1,4 @@
-"""Readers for the exports in their original file formats.
+"""Readers for the exports in their delivered file formats (CSV and JSON).
 
 * CSV exports (transactions, cards, cardholders) have a header row; fields may
   hold doubled quotes and commas, so the quote is also the escape character.

@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with a reference result, floats within tolerance."""
+"""Row-set comparison of a Spark result with an expected result, floats within tolerance."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Readers of the original export formats, on small files the tests write."""
+"""Readers of the CSV and JSON export formats, on small files the tests write."""
 
 from __future__ import annotations
 
