@@ -6,8 +6,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
-
 from cardwatch.operators import sampling
 
 
@@ -110,4 +108,3 @@ def test_smote_rerun_is_identical(spark):
     first = sorted((r.transaction_id, tuple(r.features)) for r in sampling.smote(df, ["a"]).collect())
     second = sorted((r.transaction_id, tuple(r.features)) for r in sampling.smote(df.repartition(5), ["a"]).collect())
     assert first == second
-    assert F is not None
