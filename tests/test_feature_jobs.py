@@ -37,10 +37,11 @@ def test_job_matches_sql(spark, duck_small, duck_odd, scale, name, sql, key):
     assert_same_rows(actual, expected, key=key, rel=1e-7, abs_=1e-9)
 
 
-def test_approx_quantile_within_rank_error(spark, duck_small):
-    row = features.approx_amount_quantile(spark, data_dir("sf0.01")).collect()[0]
-    values = sorted(v for (v,) in duck_small.sql(
-        features.INGEST_VALID_AMOUNTS_SQL).fetchall())
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_quantile_within_rank_error(spark, duck_small, duck_odd, scale):
+    duck = duck_small if scale == "sf0.01" else duck_odd
+    row = features.approx_amount_quantile(spark, data_dir(scale)).collect()[0]
+    values = sorted(v for (v,) in duck.sql(features.INGEST_VALID_AMOUNTS_SQL).fetchall())
     n = len(values)
     assert row["transactions"] == n
     target = 0.95 * (n - 1)
