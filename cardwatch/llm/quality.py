@@ -21,36 +21,33 @@ from cardwatch.llm.components import stored
 TRAINING_DOCS = 20_000
 #: Hash buckets of the scorer.
 BUCKETS = 1 << 12
+LABELLERS = ["symbols", "capitals", "sentences", "repetition", "alphabetic"]
 #: Neutral words added to each text, so that a few words don't decide.
 STEADY = 20
 
 
-def labellers(text: Column) -> dict[str, Column]:
-    """Votes of the labellers on a text: 1 for prose, -1 for junk, 0 for no opinion."""
-    words = F.regexp_count(text, F.lit(r"\S+"))
-    letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
-    capitals = F.length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
-    odd = F.length(F.regexp_replace(text, r"[\p{L}\p{N}\s.,;:'\"()-]+", ""))
-    stops = F.regexp_count(text, F.lit(r"[\p{L}\p{N}][.!?…](?=\s|$)"))
-    distinct = F.array_size(F.array_distinct(F.split(text, r"\s+")))
+def _with_votes(docs: DataFrame, text: Column) -> DataFrame:
+    """Add a column ``_vote_*`` for each of ``LABELLERS``: 1 for prose, -1 for junk, 0 for no opinion."""
+    docs = docs.withColumn("_text", text).withColumn("_words", F.split("_text", r"\s+"))
+    kept = lambda drop: F.length(F.regexp_replace("_text", drop, ""))
+    docs = docs.withColumns({
+        "_n": F.array_size("_words"), "_distinct": F.array_size(F.array_distinct("_words")), "_length": F.length("_text"),
+        "_letters": kept(r"[^\p{L}]+"), "_capitals": kept(r"[^\p{Lu}]+"), "_odd": kept(r"[\p{L}\p{N}\s.,;:'\"()-]+"),
+        "_stops": F.regexp_count("_text", F.lit(r"[.!?…](?=\s|$)"))})
 
-    def vote(share: Column, good: Column, bad: Column) -> Column:
-        return F.when(share.isNull() | (words < 3), 0).when(good, 1).when(bad, -1).otherwise(0)
+    def vote(least: int, good: Column, bad: Column) -> Column:
+        return F.when(F.col("_n") < least, 0).when(good, 1).when(bad, -1).otherwise(0)
 
-    def ratio(part: Column, whole: Column) -> Column:
-        return F.try_divide(part, whole)
-
-    symbols, capital, sentence = ratio(odd, F.length(text)), ratio(capitals, letters), ratio(words, stops)
-    repeat, alphabetic = ratio(distinct, words), ratio(letters, F.length(text))
-    echo = ratio(F.regexp_count(text, F.lit(r"(?<!\S)(\S+)\s+\1(?!\S)")), words)
-    return {
-        "symbols": vote(symbols, symbols < 0.02, symbols > 0.06),
-        "capitals": vote(capital, capital < 0.15, capital > 0.4),
-        "sentences": F.when(words < 30, 0).when(stops == 0, -1).when(sentence > 80, -1).when(sentence < 40, 1).otherwise(0),
-        "repetition": F.when((words < 50) | (words > 2000), 0).when(repeat < 0.3, -1).when(repeat > 0.45, 1).otherwise(0),
-        "echo": F.when(words < 30, 0).when(echo > 0.15, -1).when(echo < 0.05, 1).otherwise(0),
-        "alphabetic": vote(alphabetic, alphabetic > 0.75, alphabetic < 0.6),
-    }
+    share = lambda part, whole: F.try_divide(part, whole)
+    symbols, capital = share("_odd", "_length"), share("_capitals", "_letters")
+    repeat, alphabetic = share("_distinct", "_n"), share("_letters", "_length")
+    return docs.withColumns({
+        "_vote_symbols": vote(3, symbols < 0.02, symbols > 0.06),
+        "_vote_capitals": vote(3, capital < 0.15, capital > 0.4),
+        "_vote_sentences": vote(30, F.col("_n") < 40 * F.col("_stops"), F.col("_n") > 80 * F.col("_stops")),
+        "_vote_repetition": F.when(F.col("_n") > 2000, 0).otherwise(vote(50, repeat > 0.45, repeat < 0.3)),
+        "_vote_alphabetic": vote(3, alphabetic > 0.75, alphabetic < 0.6)}).drop(
+            "_words", "_n", "_distinct", "_length", "_letters", "_capitals", "_odd", "_stops")
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -82,15 +79,15 @@ def _shapes(text: Column) -> Column:
     return F.concat(F.split(text, r"\s+"), F.array_repeat(F.lit(""), STEADY))
 
 
-def _features(docs: DataFrame, text: Column) -> DataFrame:
-    """Add ``features``: shares of hashed word shapes, then the labellers' votes."""
-    votes = F.array_compact(F.array(*(F.when(vote != 0, F.concat(F.lit(name), vote.cast("string")))
-                                      for name, vote in labellers(text).items())))
+def _features(voted: DataFrame) -> DataFrame:
+    """Add ``_features``: shares of hashed word shapes, then the labellers' votes."""
+    votes = F.array_compact(F.array(*(F.when(F.col(f"_vote_{n}") != 0, F.concat(F.lit(n), F.col(f"_vote_{n}").cast("string")))
+                                      for n in LABELLERS)))
     steps = [HashingTF(inputCol="_shapes", outputCol="_hashed", numFeatures=BUCKETS),
              Normalizer(inputCol="_hashed", outputCol="_shares", p=1.0),
-             HashingTF(inputCol="_votes", outputCol="_opinions", numFeatures=256, binary=True),
-             VectorAssembler(inputCols=["_shares", "_opinions"], outputCol="_features")]
-    return PipelineModel(steps).transform(docs.withColumns({"_shapes": _shapes(text), "_votes": votes}))
+             HashingTF(inputCol="_opinions", outputCol="_votes", numFeatures=256, binary=True),
+             VectorAssembler(inputCols=["_shares", "_votes"], outputCol="_features")]
+    return PipelineModel(steps).transform(voted.withColumns({"_shapes": _shapes(F.col("_text")), "_opinions": votes}))
 
 
 def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -103,9 +100,8 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     get one label, that label is the score. Rows that repeat an id are scored each.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    votes = labellers(text)
-    names = list(votes)
-    patterns = docs.select(*(v.cast("int").alias(k) for k, v in votes.items())).groupBy(*names).count().collect()
+    names = [f"_vote_{name}" for name in LABELLERS]
+    patterns = _with_votes(docs, text).groupBy(*names).count().collect()
     blank = F.length(F.trim(F.regexp_replace(text, r"\s+", " "))) == 0
     if not patterns:
         return docs.withColumns({"quality": F.lit(None).cast("double"), "keep": F.lit(False)})
@@ -116,10 +112,9 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                                    ", ".join(f"{n} int" for n in names) + ", prose double")
     share = min(1.0, TRAINING_DOCS / counts.sum())
     sample = docs.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = sample.select(text.alias("_text"), *(v.cast("int").alias(k) for k, v in votes.items()))
     both = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("prose").alias("weight")),
                              F.struct(F.lit(0.0).alias("label"), (1 - F.col("prose")).alias("weight"))))
-    training = stored(_features(sample.join(F.broadcast(labels), names), F.col("_text"))
+    training = stored(_features(_with_votes(sample, text).join(F.broadcast(labels), names))
                       .select("_features", both.alias("l")).select("_features", "l.*").where("weight > 0.001"))
     kinds = [r[0] for r in training.select("label").distinct().collect()]
     if len(kinds) < 2:
@@ -128,7 +123,7 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     else:
         model = LogisticRegression(weightCol="weight", featuresCol="_features", regParam=1e-4, maxIter=50, probabilityCol="_chance",
                                    predictionCol="_predicted", rawPredictionCol="_raw").fit(training)
-        scored = model.transform(_features(docs, text))
+        scored = model.transform(_features(_with_votes(docs, text)))
         score = vector_to_array("_chance")[1]
     return (scored.withColumn("quality", F.when(~blank, score))
             .withColumn("keep", F.coalesce(F.col("quality") >= limit, F.lit(False)))
