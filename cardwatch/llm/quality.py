@@ -8,9 +8,8 @@ hashed word shapes, which then judges every document.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +21,6 @@ TRAINING_DOCS = 20_000
 #: Hash buckets of the scorer.
 BUCKETS = 1 << 12
 LABELLERS = ["symbols", "capitals", "sentences", "repetition", "alphabetic"]
-#: Neutral words added to each text, so that a few words don't decide.
-STEADY = 20
 
 
 def _with_votes(docs: DataFrame, text: Column) -> DataFrame:
@@ -76,18 +73,15 @@ def _shapes(text: Column) -> Column:
     """Words with runs of small letters, capitals and digits as one sign each."""
     for pattern, sign in ((r"\p{Lu}{2,}", "AA"), (r"[\p{L}&&[^\p{Lu}]]+", "a"), (r"\p{N}+", "0")):
         text = F.regexp_replace(text, pattern, sign)
-    return F.concat(F.split(text, r"\s+"), F.array_repeat(F.lit(""), STEADY))
+    return F.split(text, r"\s+")
 
 
 def _features(voted: DataFrame) -> DataFrame:
-    """Add ``_features``: shares of hashed word shapes, then the labellers' votes."""
+    """Add ``_features``: which hashed word shapes a text has, and the labellers' votes."""
     votes = F.array_compact(F.array(*(F.when(F.col(f"_vote_{n}") != 0, F.concat(F.lit(n), F.col(f"_vote_{n}").cast("string")))
                                       for n in LABELLERS)))
-    steps = [HashingTF(inputCol="_shapes", outputCol="_hashed", numFeatures=BUCKETS),
-             Normalizer(inputCol="_hashed", outputCol="_shares", p=1.0),
-             HashingTF(inputCol="_opinions", outputCol="_votes", numFeatures=256, binary=True),
-             VectorAssembler(inputCols=["_shares", "_votes"], outputCol="_features")]
-    return PipelineModel(steps).transform(voted.withColumns({"_shapes": _shapes(F.col("_text")), "_opinions": votes}))
+    return HashingTF(inputCol="_seen", outputCol="_features", numFeatures=BUCKETS, binary=True).transform(
+        voted.withColumn("_seen", F.concat(_shapes(F.col("_text")), votes)))
 
 
 def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -121,7 +115,7 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         score = F.lit(float(kinds[0]) if kinds else None).cast("double")
         scored = docs
     else:
-        model = LogisticRegression(weightCol="weight", featuresCol="_features", regParam=1e-4, maxIter=50, probabilityCol="_chance",
+        model = LogisticRegression(weightCol="weight", featuresCol="_features", regParam=1e-3, maxIter=25, probabilityCol="_chance",
                                    predictionCol="_predicted", rawPredictionCol="_raw").fit(training)
         scored = model.transform(_features(_with_votes(docs, text)))
         score = vector_to_array("_chance")[1]

@@ -8,7 +8,7 @@ seen the text, as they won't have in use.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +17,18 @@ from cardwatch.llm.components import stored
 
 #: Labelled texts that the chain is fitted on, about, and the folds for predictions on unseen texts.
 TRAINING_DOCS, FOLDS = 12_000, 2
-BUCKETS = 1 << 16
+BUCKETS = 1 << 18
 
 
-def _hashed(docs: DataFrame, text_column: str) -> DataFrame:
-    words = F.split(F.lower(F.coalesce(F.col(text_column), F.lit(""))), r"[^\p{L}\p{N}]+")
-    return HashingTF(inputCol="_words", outputCol="_hashed", numFeatures=BUCKETS, binary=True).transform(
-        docs.withColumn("_words", words)).drop("_words")
+def _words(docs: DataFrame, text_column: str) -> DataFrame:
+    return docs.withColumn("_words", F.array_distinct(F.split(F.lower(F.coalesce(F.col(text_column), F.lit(""))), r"[^\p{L}\p{N}]+")))
 
 
 def _step(docs: DataFrame, earlier: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=["_hashed", *earlier], outputCol="_features").transform(docs)
+    """Hash the words, and each earlier probability in tenths as one more word."""
+    chances = [F.concat(F.lit(f"{name} "), F.round(F.col(name) * 10).cast("int").cast("string")) for name in earlier]
+    return HashingTF(inputCol="_seen", outputCol="_features", numFeatures=BUCKETS, binary=True).transform(
+        docs.withColumn("_seen", F.concat("_words", F.array(*chances)) if chances else F.col("_words")))
 
 
 def _fit(docs: DataFrame, category: str) -> LogisticRegressionModel:
@@ -37,7 +38,7 @@ def _fit(docs: DataFrame, category: str) -> LogisticRegressionModel:
 
 def _apply(model: LogisticRegressionModel, docs: DataFrame, name: str) -> DataFrame:
     return model.transform(docs).withColumn(name, vector_to_array("_chance")[1]).drop(
-        "_chance", "_raw", "_predicted", "_features")
+        "_chance", "_raw", "_predicted", "_features", "_seen")
 
 
 def fit_chain(labelled: DataFrame, categories: list[str], id_column: str = "doc_id", text_column: str = "text") -> list:
@@ -49,8 +50,8 @@ def fit_chain(labelled: DataFrame, categories: list[str], id_column: str = "doc_
     labelled = labelled.dropna(subset=categories)
     share = min(1.0, TRAINING_DOCS / max(1, labelled.count()))
     place = F.pmod(F.xxhash64(id_column), F.lit(1_000_000))
-    docs = stored(_hashed(labelled.where(place < int(share * 1_000_000)), text_column)
-                  .select("_hashed", F.pmod(F.xxhash64(F.lit(1), id_column), F.lit(FOLDS)).alias("_fold"),
+    docs = stored(_words(labelled.where(place < int(share * 1_000_000)), text_column)
+                  .select("_words", F.pmod(F.xxhash64(F.lit(1), id_column), F.lit(FOLDS)).alias("_fold"),
                           *(F.col(c).cast("double").alias(c) for c in categories)))
     models: list = []
     earlier: list[str] = []
@@ -74,7 +75,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], id_column: str = "doc_
 
 def predict_chain(docs: DataFrame, categories: list[str], models: list, text_column: str = "text") -> DataFrame:
     """Add ``p_<category>`` for each category, null where it has no model. A null text is an empty one."""
-    scored, earlier = _hashed(docs, text_column), []
+    scored, earlier = _words(docs, text_column), []
     for category, model in zip(categories, models):
         if model is None:
             scored = scored.withColumn(f"p_{category}", F.lit(None).cast("double"))
