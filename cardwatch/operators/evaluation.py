@@ -156,7 +156,7 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     pairs = F.col("neg") * ((F.col("tp") - F.col("pos")) + F.col("pos") / 2.0)
     return pts.groupBy("model").agg(
         F.when((F.first("P") > 0) & (F.first("N") > 0),
-               F.sum(pairs) / (F.first("P") * F.first("N"))).alias("roc_auc"))
+               F.sum(pairs) / (F.first("P").cast("double") * F.first("N"))).alias("roc_auc"))
 
 
 def pr_curve(scored: DataFrame) -> DataFrame:
@@ -207,7 +207,7 @@ def approx_roc_auc(scored: DataFrame, bins: int = 100_000) -> DataFrame:
     rows = scored.groupBy("model").agg(F.count(F.lit(1)).alias("rows"))
     return auc.join(rows, "model").select(
         "model", "rows",
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_pairs") / (F.col("P") * F.col("N"))).alias("roc_auc"))
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_pairs") / (F.col("P").cast("double") * F.col("N"))).alias("roc_auc"))
 
 
 def model_comparison(scored: DataFrame) -> DataFrame:

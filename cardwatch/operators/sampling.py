@@ -54,10 +54,10 @@ def holdout_quotas(df: DataFrame, label: str, fraction: float) -> DataFrame:
     everything = Window.partitionBy()
     n = F.sum("n_class").over(everything)
     test_n = F.ceil(F.lit(fraction) * n)
-    with_share = counts.select(label, "n_class", (test_n * F.col("n_class")).alias("_scaled"),
+    with_share = counts.select(label, "n_class", (test_n.cast("decimal(19,0)") * F.col("n_class")).alias("_scaled"),
                                n.alias("_n"), test_n.alias("_test_n"))
-    base = with_share.select("*", F.floor(F.col("_scaled") / F.col("_n")).alias("_floor"),
-                             (F.col("_scaled") % F.col("_n")).alias("_rem"))
+    rest = F.col("_scaled") % F.col("_n")
+    base = with_share.select("*", ((F.col("_scaled") - rest) / F.col("_n")).cast("long").alias("_floor"), rest.alias("_rem"))
     leftover = F.col("_test_n") - F.sum("_floor").over(everything)
     order = Window.orderBy(F.desc("_rem"), F.asc(label))
     return base.select(label, "n_class",

@@ -67,11 +67,12 @@ def time_order_position(df: DataFrame, time_col: str, id_col: str, out: str = "p
     """0-based position of every row when the whole table is ordered by (time, id).
 
     Buckets are approximate quantiles of a numeric key that never decreases
-    along (time, id) (seconds scaled by 1e9, plus the id), so rows sharing one
-    busy timestamp still spread over many buckets.
+    along (time, id): the seconds plus a fraction below one half that grows with
+    the id, so rows sharing one busy timestamp still spread over many buckets.
     """
     seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time_col))
-    key = seconds.cast("double") * F.lit(1e9) + F.col(id_col).cast("double")
+    number = F.col(id_col).cast("double")
+    key = seconds.cast("double") + (1 + number / (F.abs(number) + F.lit(1e9))) / 4
     bucketed = with_quantile_buckets(df.withColumn("_one", F.lit(1)), key)
     ranked = running_totals(bucketed, [F.col(time_col), F.col(id_col)], ["_one"])
     return ranked.select(*df.columns, F.col("before__one").alias(out))

@@ -86,7 +86,7 @@ def ingest_fraud_labels(raw: DataFrame) -> Ingested:
                      label_code("fraud_label").alias("fraud_label"),
                      F.col("fraud_label").alias("raw_label"))
              .dropDuplicates(["transaction_id"]))
-    quarantine = _quarantine(raw.where(F.col("fraud_label").isNotNull()), reason)
+    quarantine = _quarantine(raw, reason)
     return Ingested(valid, quarantine)
 
 
