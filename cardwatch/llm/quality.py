@@ -20,6 +20,8 @@ from cardwatch.llm.components import stored
 TRAINING_DOCS = 20_000
 #: Hash buckets of the scorer.
 BUCKETS = 1 << 12
+#: Right votes that each labeller is credited with, as a share of the documents.
+TRUST = 0.02
 LABELLERS = ["symbols", "capitals", "sentences", "repetition", "alphabetic"]
 
 
@@ -53,14 +55,16 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
     Expectation-maximisation over a hidden label and each labeller's chances of either vote
     given it (Dawid and Skene 1979); no opinion says nothing. It starts from the mean vote,
     and one vote for junk weighs more there than one for prose, as junk shows in few ways.
+    Each labeller is given some right votes in advance, so the two labels can't change places.
     """
-    prose = np.where((votes < 0).any(axis=1), 0.1, 0.9)
+    prose = np.where((votes < 0).any(axis=1), 0.1 + 0.3 * (votes > 0).mean(axis=1), 0.9)
     for _ in range(rounds):
         log = np.zeros((2, len(votes)))
         for label, weight in enumerate(((1 - prose) * counts, prose * counts)):
             log[label] = np.log(weight.sum() + 1)
             for column in votes.T:
-                chance = np.bincount(column + 1, weight, 3)[[0, 2]] + 1
+                trust = np.array([1 - label, label]) * TRUST * counts.sum()
+                chance = np.bincount(column + 1, weight, 3)[[0, 2]] + trust + 1
                 against, pro = np.log(chance / chance.sum())
                 log[label] += np.select([column < 0, column > 0], [against, pro])
         before, prose = prose, 1 / (1 + np.exp(np.clip(log[0] - log[1], -500, 500)))
