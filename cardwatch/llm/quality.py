@@ -21,7 +21,7 @@ TRAINING_DOCS = 20_000
 #: Hash buckets of the scorer.
 BUCKETS = 1 << 12
 #: Right votes that each labeller is credited with, as a share of the documents.
-TRUST = 0.02
+TRUST = 0.001
 LABELLERS = ["symbols", "capitals", "sentences", "repetition", "alphabetic"]
 
 
