@@ -7,82 +7,105 @@ seen the text, as they won't have in use.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf, udf
 
 from cardwatch.llm.components import stored
+from cardwatch.llm.words import WordHasher
 
 #: Labelled texts that the chain is fitted on, about, and the folds for predictions on unseen texts.
 TRAINING_DOCS, FOLDS = 12_000, 2
-BUCKETS = 1 << 18
+#: Hash buckets of the words; the probabilities of earlier categories follow them as features.
+BUCKETS = 1 << 14
 
 
-def _words(docs: DataFrame, text_column: str) -> DataFrame:
-    return docs.withColumn("_words", F.array_distinct(F.split(F.lower(F.coalesce(F.col(text_column), F.lit(""))), r"[^\p{L}\p{N}]+")))
+def _seen_words(hasher: WordHasher, texts: pa.Array) -> list[np.ndarray]:
+    """Buckets of the distinct words of each text; words are runs of letters and digits in any case."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{N}]+", " ")
+    return [np.unique(words[start:end] % np.uint64(BUCKETS)).astype(np.int32)
+            for _, words, offsets in hasher.blocks(plain) for start, end in zip(offsets[:-1], offsets[1:])]
 
 
-def _step(docs: DataFrame, earlier: list[str]) -> DataFrame:
-    """Hash the words, and each earlier probability in tenths as one more word."""
-    chances = [F.concat(F.lit(f"{name} "), F.round(F.col(name) * 10).cast("int").cast("string")) for name in earlier]
-    return HashingTF(inputCol="_seen", outputCol="_features", numFeatures=BUCKETS, binary=True).transform(
-        docs.withColumn("_seen", F.concat("_words", F.array(*chances)) if chances else F.col("_words")))
+@arrow_udf("array<int>")
+def _word_buckets(texts: pa.Array) -> pa.Array:
+    return pa.array(_seen_words(WordHasher(), texts), pa.list_(pa.int32()))
 
 
-def _fit(docs: DataFrame, category: str) -> LogisticRegressionModel:
-    return LogisticRegression(featuresCol="_features", labelCol=category, probabilityCol="_chance", rawPredictionCol="_raw",
-                              predictionCol="_predicted", elasticNetParam=1.0, regParam=0.002, maxIter=12).fit(docs)
+@udf(VectorUDT())
+def _vector(words, chances):
+    places = [*words, *range(BUCKETS, BUCKETS + len(chances))]
+    return Vectors.sparse(BUCKETS + len(chances), places, [1.0] * len(words) + chances)
 
 
-def _apply(model: LogisticRegressionModel, docs: DataFrame, name: str) -> DataFrame:
-    return model.transform(docs).withColumn(name, vector_to_array("_chance")[1]).drop(
-        "_chance", "_raw", "_predicted", "_features", "_seen")
+def _fit(docs: DataFrame, category: str) -> LogisticRegressionModel:
+    return LogisticRegression(featuresCol="_features", labelCol=category, probabilityCol="_chance", rawPredictionCol="_raw",
+                              predictionCol="_predicted", elasticNetParam=1.0, regParam=0.0005, maxIter=30).fit(docs)
 
 
-def fit_chain(labelled: DataFrame, categories: list[str], id_column: str = "doc_id", text_column: str = "text") -> list:
+def fit_chain(labelled: DataFrame, categories: list[str], id_column: str = "doc_id",
+              text_column: str = "text") -> list[tuple[np.ndarray, float] | None]:
     """Fit the models of the chain on texts with a 0/1 column for each category.
 
     The fit uses the rows whose hashed id falls into a share that holds about
-    ``TRAINING_DOCS`` of them. A category with only one value gets None for a model.
+    ``TRAINING_DOCS`` of them. Returns the weights and the intercept of each category's
+    model, or None for a category with only one value.
     """
     labelled = labelled.dropna(subset=categories)
     share = min(1.0, TRAINING_DOCS / max(1, labelled.count()))
     place = F.pmod(F.xxhash64(id_column), F.lit(1_000_000))
-    docs = stored(_words(labelled.where(place < int(share * 1_000_000)), text_column)
-                  .select("_words", F.pmod(F.xxhash64(F.lit(1), id_column), F.lit(FOLDS)).alias("_fold"),
-                          *(F.col(c).cast("double").alias(c) for c in categories)))
-    models: list = []
+    docs = stored(labelled.where(place < int(share * 1_000_000)).select(
+        _word_buckets(F.col(text_column)).alias("_words"), F.pmod(F.xxhash64(F.lit(1), id_column), F.lit(FOLDS)).alias("_fold"),
+        *(F.col(c).cast("double").alias(c) for c in categories)))
+    models: list[tuple[np.ndarray, float] | None] = []
     earlier: list[str] = []
     for category in categories:
         if docs.select(category).distinct().count() < 2:
             models.append(None)
             continue
-        ready = _step(docs, earlier)
-        models.append(_fit(ready, category))
+        ready = stored(docs.withColumn("_features", _vector("_words", F.array(*earlier).cast("array<double>"))))
+        model = _fit(ready, category)
+        models.append((model.coefficients.toArray(), model.intercept))
         if category == categories[-1]:
             break
-        parts = [_apply(_fit(ready.where(F.col("_fold") != fold), category), ready.where(F.col("_fold") == fold), f"p_{category}")
-                 for fold in range(FOLDS)]
+        name = f"p_{category}"
+        parts = [_fit(ready.where(F.col("_fold") != fold), category).transform(ready.where(F.col("_fold") == fold))
+                 .select(*docs.columns, vector_to_array("_chance")[1].alias(name)) for fold in range(FOLDS)]
         docs = parts[0]
         for part in parts[1:]:
             docs = docs.unionByName(part)
         docs = stored(docs)
-        earlier.append(f"p_{category}")
+        earlier.append(name)
     return models
 
 
-def predict_chain(docs: DataFrame, categories: list[str], models: list, text_column: str = "text") -> DataFrame:
+def predict_chain(docs: DataFrame, categories: list[str], models: list[tuple[np.ndarray, float] | None],
+                  text_column: str = "text") -> DataFrame:
     """Add ``p_<category>`` for each category, null where it has no model. A null text is an empty one."""
-    scored, earlier = _words(docs, text_column), []
-    for category, model in zip(categories, models):
-        if model is None:
-            scored = scored.withColumn(f"p_{category}", F.lit(None).cast("double"))
-        else:
-            scored = _apply(model, _step(scored, earlier), f"p_{category}")
-            earlier.append(f"p_{category}")
-    return scored.select(*docs.columns, *(f"p_{c}" for c in categories))
+    fitted = [model for model in models if model is not None]
+
+    @arrow_udf("array<double>")
+    def chances(texts: pa.Array) -> pa.Array:
+        found = []
+        for words in _seen_words(WordHasher(), texts):
+            row: list[float] = []
+            for weights, intercept in fitted:
+                score = intercept + weights[words].sum() + weights[BUCKETS:] @ np.array(row)
+                row.append(float(1 / (1 + np.exp(-score))))
+            found.append(row)
+        return pa.array(found, pa.list_(pa.float64()))
+
+    places = iter(range(len(fitted)))
+    columns = {f"p_{category}": F.lit(None).cast("double") if model is None else F.col("_chances")[next(places)]
+               for category, model in zip(categories, models)}
+    return docs.withColumn("_chances", chances(F.col(text_column))).select(
+        *docs.columns, *(column.alias(name) for name, column in columns.items()))
 
 
 #: Words that call a person names, and words that express contempt.
