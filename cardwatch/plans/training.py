@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators import evaluation as ev
+from cardwatch.operators.joins import write_and_read
 from cardwatch.operators.sampling import smote, stratified_folds
+from cardwatch.session import scratch_path
 
 
 @dataclass(frozen=True)
@@ -128,30 +130,36 @@ def cross_validate(rows: DataFrame, ratio: float | None, folds: int = 5, seed: i
     With ``resample_in_fold`` the rows are real training rows and each
     training part is oversampled on its own, so validation folds hold only
     real rows; the boosting weight is then recounted per training part.
+    Folds and oversampled parts are written once and read by both models, so
+    no pass of a fit repeats them and partitions follow the size of the data.
     Fits run ``parallelism`` at a time from a thread pool; each is a distributed
     Spark job, and each forest fit may hold ``memory_mb`` of split statistics.
     Columns: model, fold, accuracy, precision, recall, f1.
     """
-    folded = stratified_folds(rows, folds=folds, seed=seed).cache()
+    spark = rows.sparkSession
+    folded = write_and_read(stratified_folds(rows, folds=folds, seed=seed), scratch_path(spark, "folds"))
+
+    def training_part(f: int) -> tuple[DataFrame, float | None]:
+        train = folded.where(F.col("fold") != f).drop("fold")
+        if not resample_in_fold:
+            return train, ratio
+        counts = {r.fraud_label: r["count"] for r in train.groupBy("fraud_label").count().collect()}
+        columns = [F.col("features")[i].alias(c) for i, c in enumerate(features_for_smote)]
+        more = smote(train.select("transaction_id", "fraud_label", *columns), list(features_for_smote)).drop("is_synthetic")
+        return (write_and_read(more, scratch_path(spark, "folds")),
+                counts.get(0, 0) / counts[1] if counts.get(1) else None)
+
+    parts = [training_part(f) for f in range(folds)]
 
     def run(task):
         name, f = task
-        train = folded.where(F.col("fold") != f).drop("fold")
+        model = _fit(name, *parts[f], forest, boosting)
         held = folded.where(F.col("fold") == f).drop("fold")
-        part_ratio = ratio
-        if resample_in_fold:
-            counts = {r.fraud_label: r["count"] for r in train.groupBy("fraud_label").count().collect()}
-            part_ratio = counts.get(0, 0) / counts[1] if counts.get(1) else None
-            train = smote(train.select("transaction_id", "fraud_label",
-                                       *[F.col("features")[i].alias(c) for i, c in enumerate(features_for_smote)]),
-                          list(features_for_smote)).drop("is_synthetic")
-        model = _fit(name, train, part_ratio, forest, boosting)
         metrics = ev.class_one_metrics(as_scored_table(score(model, held), name)).collect()[0]
         return (name, f, metrics.accuracy, metrics.precision, metrics.recall, metrics.f1)
 
     tasks = [(name, f) for name in ("random_forest", "boosted_trees") for f in range(folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(run, tasks))
-    folded.unpersist()
-    return rows.sparkSession.createDataFrame(
+    return spark.createDataFrame(
         results, "model string, fold int, accuracy double, precision double, recall double, f1 double")

@@ -6,9 +6,10 @@
   explicit read schema would bind by position and silently ignore the header.
 * The fraud-label feed is one JSON object ``{"target": {"<id>": "Yes", ...}}``.
   Parsed as JSON it is a single record handled by one task, so it is read as
-  text split on ',' instead: every piece holds one ``"<id>": <label>`` entry
-  and the file splits across tasks like any text file.  This holds while
-  label texts contain no comma.
+  text split where a quoted value ends and a comma follows; the file splits
+  across tasks like any text file, and each piece is parsed as an object of its
+  own.  A label text in which a quote is directly followed by a comma can't be
+  told from the end of a value; reading it raises an error.
 * The merchant category lookup is a small JSON object ``{"<code>": "<text>"}``
   read as a map and exploded.
 """
@@ -25,17 +26,19 @@ from cardwatch.sources.tables import RAW_SCHEMAS
 # Texts read as missing values, in addition to the empty field.
 DEFAULT_NULL_TOKENS = ("",)
 
-# One "key": value entry at the end of a comma-separated piece of the label object.
-LABEL_ENTRY_PATTERN = r'"((?:[^"\\]|\\.)*)"\s*:\s*("((?:[^"\\]|\\.)*)"|null)[\s}]*$'
+# What opens the label object, and its last value (group 1) with what closes it.
+LABELS_START = r'^\s*\{\s*"target"\s*:\s*\{'
+LABELS_END = r'(:\s*(?:"(?:[^"\\]++|\\.)*+"|null)|^)\s*\}\s*\}\s*$'
 
 
 def read_csv_export(spark: SparkSession, path: str, table: str,
-                    null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
+                    null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS, multi_line: bool = False) -> DataFrame:
     """Read a CSV export with a header and bind its columns by name to ``table``'s schema.
 
-    Every field whose text is one of ``null_tokens`` becomes NULL.
+    Every field whose text is one of ``null_tokens`` becomes NULL.  Set ``multi_line``
+    for files with line breaks inside quoted fields; one task then reads each file whole.
     """
-    text = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    text = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
             .option("inferSchema", False).csv(path))
     schema = RAW_SCHEMAS[table]
     missing = [f.name for f in schema.fields if f.name not in text.columns]
@@ -52,13 +55,11 @@ def read_csv_export(spark: SparkSession, path: str, table: str,
 
 def read_label_object(spark: SparkSession, path: str) -> DataFrame:
     """Read the label object as rows (transaction_id text, fraud_label text or NULL)."""
-    pieces = spark.read.option("lineSep", ",").text(path)
-    entry = pieces.select(F.regexp_extract("value", LABEL_ENTRY_PATTERN, 1).alias("transaction_id"),
-                          F.regexp_extract("value", LABEL_ENTRY_PATTERN, 2).alias("_raw"),
-                          F.regexp_extract("value", LABEL_ENTRY_PATTERN, 3).alias("_text"),
-                          F.col("value").rlike(LABEL_ENTRY_PATTERN).alias("_ok"))
-    return entry.where("_ok").select(
-        "transaction_id", F.when(F.col("_raw") != "null", F.col("_text")).alias("fraud_label"))
+    pieces = spark.read.option("lineSep", '",').text(path)
+    piece = F.regexp_replace("value", LABELS_START, "")
+    entries = F.when(piece.rlike(LABELS_END), F.regexp_replace(piece, LABELS_END, "$1")).otherwise(F.concat(piece, F.lit('"')))
+    parsed = F.from_json(F.concat(F.lit("{"), entries, F.lit("}")), "map<string,string>", {"mode": "FAILFAST"})
+    return pieces.select(F.explode(parsed).alias("transaction_id", "fraud_label"))
 
 
 def read_lookup_object(spark: SparkSession, path: str) -> DataFrame:

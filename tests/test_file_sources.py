@@ -36,6 +36,32 @@ def test_label_object_round_trip(spark):
     assert got == {**labels, "6": None}
 
 
+def test_label_texts_with_commas_quotes_and_accents(spark):
+    folder = _folder()
+    # Made-up labels, to show that no text is lost or left encoded.
+    labels = {"1": "Yes, confirmed", "2": 'a"b', "3": "café", "4": "}}", "5": None, "6": None, "7": "back\\slash\\", "8": "No}"}
+    for indent in (None, 2):
+        with open(os.path.join(folder, "labels.json"), "w", encoding="utf-8") as f:
+            json.dump({"target": labels}, f, indent=indent)
+        assert {r.transaction_id: r.fraud_label for r in files.read_label_object(spark, folder).collect()} == labels
+    with open(os.path.join(folder, "labels.json"), "w", encoding="utf-8") as f:
+        json.dump({"target": {}}, f)
+    assert files.read_label_object(spark, folder).count() == 0
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark):
+    path = os.path.join(_folder(), "codes.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("code,description\n" + "".join(f'{i},"made-up, {i}"\n' for i in range(50_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        rows = files.read_csv_export(spark, path, "mcc_codes")
+        assert rows.rdd.getNumPartitions() > 1 and rows.distinct().count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_lookup_object(spark):
     folder = _folder()
     with open(os.path.join(folder, "mcc.json"), "w", encoding="utf-8") as f:

@@ -88,3 +88,14 @@ def test_scores_every_unlabeled_transaction(spark, run):
         "id", "left_anti")
     assert scored.count() == unlabeled.count()
     assert scored.where((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).count() == 0
+
+
+def test_folds_oversampled_on_their_own_are_scored_on_real_rows(spark):
+    rows = spark.range(600).select(
+        F.col("id").alias("transaction_id"), (F.col("id") % 10 == 0).cast("int").alias("fraud_label"),
+        F.array((F.col("id") % 10).cast("double"), (F.col("id") % 10 * 3).cast("double")).alias("features"))
+    found = training.cross_validate(
+        rows, None, folds=3, forest=training.ForestConfig(trees=3, max_depth=3),
+        boosting=training.BoostingConfig(rounds=3, max_depth=2), resample_in_fold=True, features_for_smote=["a", "b"]).collect()
+    assert sorted((r.model, r.fold) for r in found) == [(m, f) for m in ("boosted_trees", "random_forest") for f in range(3)]
+    assert all(r.accuracy > 0.95 and r.recall > 0.95 for r in found), found
