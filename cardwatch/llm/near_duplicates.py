@@ -171,7 +171,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     before any search, so a large group of copies costs one search. Other columns are ignored.
 
     Each bucket of equal bands is searched from one pivot, which joins groups of near
-    copies without comparing all their pairs. Buckets that then still hold several
+    copies without comparing all their pairs. Buckets with the same members share it. Buckets that then still hold several
     components are compared between these, so no link that the bands show is lost.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
                   .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")))
     buckets = reps.select("rep", F.posexplode("bands")).select("rep", F.xxhash64("pos", "col").alias("bucket"))
     pivots = buckets.groupBy("bucket").agg(F.count("*").alias("members"),
-                                           F.min_by("rep", F.xxhash64("rep", "bucket")).alias("pivot")).where("members > 1")
+                                           F.min_by("rep", F.xxhash64("rep")).alias("pivot")).where("members > 1")
     members = stored(buckets.join(pivots, "bucket"))
     pairs = members.where("rep <> pivot").select(F.greatest("rep", "pivot").alias("a"),
                                                  F.least("rep", "pivot").alias("b")).distinct()
