@@ -16,6 +16,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf, udf
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from cardwatch.llm.components import stored
 from cardwatch.llm.words import WordHasher
@@ -33,7 +34,7 @@ def _seen_words(hasher: WordHasher, texts: pa.Array) -> list[np.ndarray]:
             for _, words, offsets in hasher.blocks(plain) for start, end in zip(offsets[:-1], offsets[1:])]
 
 
-@arrow_udf("array<int>")
+@arrow_udf(ArrayType(IntegerType()))
 def _word_buckets(texts: pa.Array) -> pa.Array:
     return pa.array(_seen_words(WordHasher(), texts), pa.list_(pa.int32()))
 
@@ -90,7 +91,7 @@ def predict_chain(docs: DataFrame, categories: list[str], models: list[tuple[np.
     """Add ``p_<category>`` for each category, null where it has no model. A null text is an empty one."""
     fitted = [model for model in models if model is not None]
 
-    @arrow_udf("array<double>")
+    @arrow_udf(ArrayType(DoubleType()))
     def chances(texts: pa.Array) -> pa.Array:
         found = []
         for words in _seen_words(WordHasher(), texts):
