@@ -23,6 +23,8 @@ from cardwatch.llm.words import WordHasher
 
 #: Labelled texts that the chain is fitted on, about, and the folds for predictions on unseen texts.
 TRAINING_DOCS, FOLDS = 12_000, 2
+#: Partitions of the training texts. Their number is bounded, and each step of a fit is a job over all of them.
+PARTS = 4
 #: Hash buckets of the words; the probabilities of earlier categories follow them as features.
 BUCKETS = 1 << 14
 
@@ -70,7 +72,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], id_column: str = "doc_
         if docs.select(category).distinct().count() < 2:
             models.append(None)
             continue
-        ready = stored(docs.withColumn("_features", _vector("_words", F.array(*earlier).cast("array<double>"))))
+        ready = stored(docs.withColumn("_features", _vector("_words", F.array(*earlier).cast("array<double>")))).coalesce(PARTS)
         model = _fit(ready, category)
         models.append((model.coefficients.toArray(), model.intercept))
         if category == categories[-1]:
