@@ -11,6 +11,7 @@ read the saved dictionaries and label statistics.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
@@ -105,9 +106,12 @@ class TrainingRun:
         if _exists(self.spark, self.path("complete")):
             return
         rows = self.oversampled().drop("is_synthetic").cache()
-        forest = training.fit_forest(training.balanced_weights(rows), self.forest)
+        weighted = training.positive_weights(rows, self.positive_ratio())
+        with ThreadPoolExecutor(1) as pool:
+            boosting = pool.submit(training.fit_boosted, weighted, self.boosting)
+            forest = training.fit_forest(training.balanced_weights(rows), self.forest)
+            boosted = boosting.result()
         forest.write().overwrite().save(self.path("models/random_forest"))
-        boosted = training.fit_boosted(training.positive_weights(rows, self.positive_ratio()), self.boosting)
         boosted.write().overwrite().save(self.path("models/boosted_trees"))
         rows.unpersist()
         test = self.test_rows()

@@ -47,6 +47,7 @@ class BoostingConfig:
     max_depth: int = 6
     max_bins: int = 64
     seed: int = 42
+    rows_per_partition: int = 50_000
 
 
 def model_rows(features: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -86,12 +87,16 @@ def fit_forest(rows: DataFrame, config: ForestConfig = ForestConfig()):
 
 
 def fit_boosted(rows: DataFrame, config: BoostingConfig = BoostingConfig()):
-    """Fit log-loss gradient-boosted trees on rows carrying a ``weight`` column."""
+    """Fit log-loss gradient-boosted trees on rows carrying a ``weight`` column.
+
+    Each round is several short jobs, so small tables are read in fewer partitions.
+    """
+    parts = max(1, -(-rows.count() // config.rows_per_partition))
     learner = GBTClassifier(
         featuresCol="vector", labelCol="label", weightCol="weight", maxIter=config.rounds,
         stepSize=config.learning_rate, maxDepth=config.max_depth, maxBins=config.max_bins,
         lossType="logistic", seed=config.seed)
-    return learner.fit(_vectors(rows))
+    return learner.fit(_vectors(rows.coalesce(parts)))
 
 
 def score(model, rows: DataFrame) -> DataFrame:
@@ -124,7 +129,7 @@ def _fit(name: str, rows: DataFrame, ratio: float | None, forest: ForestConfig,
 def cross_validate(rows: DataFrame, ratio: float | None, folds: int = 5, seed: int = 42,
                    forest: ForestConfig = ForestConfig(), boosting: BoostingConfig = BoostingConfig(),
                    resample_in_fold: bool = False, features_for_smote: Sequence[str] = (),
-                   parallelism: int = 2) -> DataFrame:
+                   forests_at_once: int = 2, boosted_at_once: int = 5) -> DataFrame:
     """Per model and fold: fit on the other folds, score the fold.
 
     With ``resample_in_fold`` the rows are real training rows and each
@@ -132,8 +137,9 @@ def cross_validate(rows: DataFrame, ratio: float | None, folds: int = 5, seed: i
     real rows; the boosting weight is then recounted per training part.
     Folds and oversampled parts are written once and read by both models, so
     no pass of a fit repeats them and partitions follow the size of the data.
-    Fits run ``parallelism`` at a time from a thread pool; each is a distributed
-    Spark job, and each forest fit may hold ``memory_mb`` of split statistics.
+    Both models are fitted side by side from thread pools. Each forest fit may hold
+    ``memory_mb`` of split statistics; boosting builds one small tree at a time, so
+    more of its fits run at once.
     Columns: model, fold, accuracy, precision, recall, f1.
     """
     spark = rows.sparkSession
@@ -158,8 +164,9 @@ def cross_validate(rows: DataFrame, ratio: float | None, folds: int = 5, seed: i
         metrics = ev.class_one_metrics(as_scored_table(score(model, held), name)).collect()[0]
         return (name, f, metrics.accuracy, metrics.precision, metrics.recall, metrics.f1)
 
-    tasks = [(name, f) for name in ("random_forest", "boosted_trees") for f in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, tasks))
+    with ThreadPoolExecutor(forests_at_once) as forests, ThreadPoolExecutor(boosted_at_once) as boosted:
+        fits = [pool.submit(run, (name, f)) for name, pool in (("random_forest", forests), ("boosted_trees", boosted))
+                for f in range(folds)]
+        results = [fit.result() for fit in fits]
     return spark.createDataFrame(
         results, "model string, fold int, accuracy double, precision double, recall double, f1 double")
