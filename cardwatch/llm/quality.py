@@ -2,7 +2,8 @@
 
 Heuristic labellers vote on each document. Expectation-maximisation finds how far each can
 be trusted from how their votes agree, and the posterior labels train a linear scorer on
-hashed word shapes, which then judges every document.
+hashed word shapes, which then judges every document. A vote against a text for its
+repetition settles its label.
 """
 
 from __future__ import annotations
@@ -22,15 +23,26 @@ TRAINING_DOCS = 20_000
 BUCKETS = 1 << 12
 #: Right votes that each labeller is credited with, as a share of the documents.
 TRUST = 0.001
+#: Words within which repetition is judged, as the share of distinct words falls with the length of any text.
+WINDOW = 2000
 LABELLERS = ["symbols", "capitals", "sentences", "repetition", "alphabetic"]
 
 
+def _distinct_words(words: Column) -> Column:
+    """Number of distinct words; a text of more than ``WINDOW`` is cut into windows of equal size whose numbers are added up."""
+    n = F.array_size(words)
+    size = F.ceil(n / F.ceil(n / WINDOW)).cast("int")
+    each = F.transform(F.sequence(F.lit(1), n, size), lambda start: F.array_size(F.array_distinct(F.slice(words, start, size))))
+    return F.when(n <= WINDOW, F.array_size(F.array_distinct(words))).otherwise(
+        F.aggregate(each, F.lit(0), lambda total, found: total + found))
+
+
 def _with_votes(docs: DataFrame, text: Column) -> DataFrame:
     """Add a column ``_vote_*`` for each of ``LABELLERS``: 1 for prose, -1 for junk, 0 for no opinion."""
     docs = docs.withColumn("_text", text).withColumn("_words", F.split("_text", r"\s+"))
     kept = lambda drop: F.length(F.regexp_replace("_text", drop, ""))
     docs = docs.withColumns({
-        "_n": F.array_size("_words"), "_distinct": F.array_size(F.array_distinct("_words")), "_length": F.length("_text"),
+        "_n": F.array_size("_words"), "_distinct": _distinct_words(F.col("_words")), "_length": F.length("_text"),
         "_letters": kept(r"[^\p{L}]+"), "_capitals": kept(r"[^\p{Lu}]+"), "_odd": kept(r"[\p{L}\p{N}\s.,;:'\"()-]+"),
         "_stops": F.regexp_count("_text", F.lit(r"[.!?…](?=\s|$)"))})
 
@@ -44,7 +56,7 @@ def _with_votes(docs: DataFrame, text: Column) -> DataFrame:
         "_vote_symbols": vote(3, symbols < 0.02, symbols > 0.06),
         "_vote_capitals": vote(3, capital < 0.15, capital > 0.4),
         "_vote_sentences": vote(30, F.col("_n") < 40 * F.col("_stops"), F.col("_n") > 80 * F.col("_stops")),
-        "_vote_repetition": F.when(F.col("_n") > 2000, 0).otherwise(vote(50, repeat > 0.45, repeat < 0.3)),
+        "_vote_repetition": vote(50, repeat > 0.45, repeat < 0.3),
         "_vote_alphabetic": vote(3, alphabetic > 0.75, alphabetic < 0.6)}).drop(
             "_words", "_n", "_distinct", "_length", "_letters", "_capitals", "_odd", "_stops")
 
@@ -104,7 +116,8 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     if not patterns:
         return docs.withColumns({"quality": F.lit(None).cast("double"), "keep": F.lit(False)})
     seen, counts = np.array([r[:-1] for r in patterns], int), np.array([r[-1] for r in patterns], float)
-    prose = fit_label_model(seen, counts)
+    # Repeated prose passes all other labellers, so their agreement can't tell how far this one is right.
+    prose = np.where(seen[:, LABELLERS.index("repetition")] < 0, 0, fit_label_model(seen, counts))
     spark = docs.sparkSession
     labels = spark.createDataFrame([(*map(int, v), float(p)) for v, p in zip(seen, prose)],
                                    ", ".join(f"{n} int" for n in names) + ", prose double")

@@ -6,12 +6,13 @@ import os
 import random
 import zlib
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardwatch.llm.boilerplate import remove_shared_lines
 from cardwatch.llm.decontamination import find_benchmark, remove_contaminated
 from cardwatch.llm.packing import pack
-from cardwatch.llm.quality import score_quality
+from cardwatch.llm.quality import _with_votes, score_quality
 
 
 def test_shared_lines_stay_in_their_first_document(spark):
@@ -46,6 +47,24 @@ def test_quality_tells_symbols_from_prose(spark):
     assert found == {i: i < 200 and i % 4 > 0 for i in range(202)}
 
 
+def test_repetition_shows_in_texts_of_any_length(spark):
+    rng = random.Random(5)
+    fresh = " ".join(f"w{rng.randrange(5000)}" for _ in range(9001))
+    again = "The same made-up sentence comes again. "
+    rows = [(1, again * 20), (2, again * 3000), (3, fresh), (4, " ".join(fresh.split()[:1500])), (5, fresh + " " + again * 3000), (6, "")]
+    found = _with_votes(spark.createDataFrame(rows, "doc_id long, text string"), F.col("text")).collect()
+    assert {r.doc_id: r._vote_repetition for r in found} == {1: -1, 2: -1, 3: 1, 4: 1, 5: -1, 6: 0}
+
+
+def test_repeated_prose_is_not_kept(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice(["ri", "ver", "to", "wn", "qui", "et"]) for _ in range(rng.randint(2, 5)))
+    prose = lambda: " ".join(word() + ("." if i % 9 == 8 else "") for i in range(90))
+    rows = [(i, prose()) for i in range(200)] + [(200 + i, f"The same made-up sentence number {i} comes again. " * 1000 * (i + 1)) for i in range(4)]
+    found = {r.doc_id: r.keep for r in score_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i < 200 for i in range(204)}
+
+
 def test_packing_holds_each_token_once(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(rng.choice(["The", "Été,", "don't", "a1b2", "(x).", "İ."]) for _ in range(rng.choice([0, 3, 900]))))
