@@ -2,11 +2,13 @@
 
 With a budget of k edits, one of k + 1 pieces of an item must occur unchanged wherever the
 item does. All pieces are looked for in one pass over a text; each hit is then verified by
-bit-parallel edit distance.
+bit-parallel edit distance. Short items must occur unchanged, as whole words.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
@@ -17,6 +19,9 @@ from cardwatch.llm.components import stored
 
 #: Characters of benchmark text that are sent to the tasks at once; a larger benchmark takes several passes.
 BLOCK_CHARS = 4_000_000
+#: Letters of scripts that write words without spaces between them.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def folded(text: str) -> str:
@@ -52,11 +57,22 @@ def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-def _blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _spaced(c: str) -> bool:
+    """Whether a character belongs to a word that white space or signs set apart; Chinese, Japanese, Thai and the like have none."""
+    return (c.isalnum() or unicodedata.category(c)[0] == "M") and not UNSPACED.match(c)
+
+
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether neither end of a part of the text lies within a word."""
+    return not (start > 0 and _spaced(text[start - 1]) and _spaced(text[start])
+                or end < len(text) and _spaced(text[end - 1]) and _spaced(text[end]))
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for item_id, text in benchmark.toLocalIterator():
         item = folded(text or "")
-        if len(item) < min_chars:
+        if not item:
             continue
         if block and size + len(item) > BLOCK_CHARS:
             yield block
@@ -71,8 +87,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.
     """Find where documents (doc_id, text) hold benchmark items (item_id, text), in whole texts.
 
     An item may differ by ``error_rate`` edits per character; case and the amount of white
-    space don't count. Items with fewer than ``min_chars`` characters are phrases that any
-    text may hold, and are not looked for. Returns a row for each document and item that
+    space don't count. Items with fewer than ``min_chars`` characters are found only without
+    edits and where they don't begin or end within a word. Returns a row for each document and item that
     meet: ``doc_id``, ``item_id``, ``edits`` (of the best match) and ``end``, the number of
     characters of the folded text up to the end of that match.
 
@@ -82,11 +98,12 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.
     schema = "doc_id long, item_id long, edits int, end long"
     kinds = pa.int64(), pa.int64(), pa.int32(), pa.int64()
     found = None
-    for block in _blocks(benchmark.select("item_id", "text"), min_chars):
+    for block in _blocks(benchmark.select("item_id", "text")):
         def search(batches: Iterator[pa.RecordBatch], items: list = block) -> Iterator[pa.RecordBatch]:
             places: dict[str, list[tuple[int, int]]] = {}
+            budgets = [int(len(item) * error_rate) if len(item) >= min_chars else 0 for _, item in items]
             for n, (_, item) in enumerate(items):
-                for at, piece in pieces(item, int(len(item) * error_rate)):
+                for at, piece in pieces(item, budgets[n]):
                     places.setdefault(piece, []).append((n, at))
             finder = ahocorasick.Automaton()
             for piece, where in places.items():
@@ -101,8 +118,12 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.
                     for end, (length, where) in finder.iter(text):
                         for n, at in where:
                             item = items[n][1]
-                            start, most = end + 1 - length - at, int(len(item) * error_rate)
-                            if (n, start) in tried or best.get(n, (1,))[0] == 0:
+                            start, most = end + 1 - length - at, budgets[n]
+                            if best.get(n, (1,))[0] == 0 or (n, start) in tried:
+                                continue
+                            if len(item) < min_chars:
+                                if stands_alone(text, start, end + 1):
+                                    best[n] = 0, end + 1
                                 continue
                             tried.add((n, start))
                             if start >= 0 and text.startswith(item, start):

@@ -37,6 +37,16 @@ def test_benchmark_passages_with_edits(spark):
     assert find_benchmark(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    docs = [(1, "Quiz: who  wrote\nHamlet? Nobody knows."), (2, "Who wrote Hamlets?"), (3, "Guess who wrote Hamlet?"), (4, "請問中國的首都是哪裡？謝謝"),
+            (5, "A smart artist's cart"), (6, "This is art."), (7, "Who wrote Hamlet"), (8, "art"), (9, "art\u0301")]
+    items = [(1, "Who wrote Hamlet?"), (2, "中國的首都是哪裡"), (3, "art"), (4, " "), (5, None)]
+    found = find_benchmark(spark.createDataFrame(docs, "doc_id long, text string"),
+                           spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits, r.end) for r in found) == [
+        (1, 1, 0, 23), (3, 1, 0, 23), (4, 2, 0, 10), (6, 3, 0, 11), (8, 3, 0, 3)]
+
+
 def test_quality_tells_symbols_from_prose(spark):
     rng = random.Random(1)
     word = lambda: "".join(rng.choice(["ri", "ver", "to", "wn", "qui", "et"]) for _ in range(rng.randint(1, 4)))
