@@ -2,7 +2,9 @@
 
 Words are dealt to shards by hash. A shard keeps its words and, below each, the words seen
 before it, as two Elias-Fano levels with quantised smoothed log-probabilities, and scores
-all occurrences of its words; the parts of a document's score are then added up.
+all occurrences of its words; the parts of a document's score are then added up. Frequent
+words are spread by the word before them, and frequent pairs by document, with counts made
+beforehand, so no shard grows with the input.
 
 Smoothing is Dirichlet's: p(w|v) = (c(v,w) + M p(w)) / (c(v) + M). As every token is once a
 word and once a context, the logarithm of a text's probability is a sum over its tokens w,
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from cardwatch.llm.components import stored
 from cardwatch.llm.words import WordHasher, mix
 
-#: Weight M of the smoothing, tokens per shard, and the share of all tokens from which a word is dealt out by context too.
+#: Weight M of the smoothing, tokens per shard, and the share of all tokens from which a word or pair is frequent, as it is from a tenth of a shard.
 WEIGHT, SHARD_TOKENS, FREQUENT = 500.0, 3_000_000, 1e-3
 #: The end of a text, also the context of the next text's first word.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -140,6 +142,25 @@ def _trains(ids: np.ndarray, folds: int, held_out: int) -> np.ndarray:
     return np.array([zlib.crc32(str(i).encode()) % folds != held_out for i in ids], bool)
 
 
+def _deal_out(tokens: np.ndarray, before: np.ndarray, salt: np.ndarray, common: np.ndarray, hot: np.ndarray, shards: int) -> np.ndarray:
+    """Each token's shard: by word, for those in ``common`` by pair, and for pairs in ``hot`` by ``salt`` too."""
+    keys = mix(tokens + np.where(np.isin(tokens, common), before, np.uint64(0)))
+    if len(hot):
+        keys = np.where(np.isin(keys, hot), mix(keys + salt), keys)
+    return (keys % np.uint64(shards)).astype(np.int64)
+
+
+def _counted(keys: np.ndarray, trains: np.ndarray) -> pa.RecordBatch:
+    """How often each key occurs in training and at all."""
+    found, places = np.unique(keys, return_inverse=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.bincount(places[trains], minlength=len(found)).astype(np.int64)),
+                                       pa.array(np.bincount(places, minlength=len(found)).astype(np.int64))], ["key", "count", "all"])
+
+
+def _before(tokens: np.ndarray) -> np.ndarray:
+    return np.concatenate(([END], tokens[:-1])) >> np.uint64(32)
+
+
 def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame:
     """Score every text by a model of those whose crc32(id) mod ``folds`` is not ``held_out``.
 
@@ -155,16 +176,34 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
         hasher = WordHasher()
         for batch in batches:
             for ids, tokens, rows in _tokens(hasher, batch):
-                words, counts = np.unique(tokens[_trains(ids, folds, held_out)[rows]], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts.astype(np.int64))], ["word", "count"])
+                yield _counted(tokens, _trains(ids, folds, held_out)[rows])
+
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("key").agg(F.sum("count").alias("count"), F.sum("all").alias("all"))
 
-    words = stored(docs.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")))
-    totals = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.max("count")).first()
+    def most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        found = sorted((r[0] % (1 << 64), r[1]) for r in counts.where(F.col("all") >= least).select("key", "count").collect())
+        return np.array([f[0] for f in found], np.uint64), np.array([f[1] for f in found], np.uint64)
+
+    kinds = "key long, count long, all long"
+    words = stored(summed(docs.mapInArrow(count, kinds)))
+    totals = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0), F.coalesce(F.sum("all"), F.lit(0))).first()
     tokens_seen, vocabulary = int(totals[0]), int(totals[1])
     total = float(tokens_seen + vocabulary + 1)
-    frequent = sorted((r[0] % (1 << 64), r[1]) for r in words.where(F.col("count") >= FREQUENT * tokens_seen).collect())
-    common, common_counts = (np.array([f[i] for f in frequent], np.uint64) for i in (0, 1))
-    shards = max(1, -(-tokens_seen * folds // max(1, folds - 1) // SHARD_TOKENS))
+    least = min(FREQUENT * totals[2], SHARD_TOKENS / 10)
+    common, common_counts = most_frequent(words)
+    shards = max(1, -(-int(totals[2]) // SHARD_TOKENS))
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for ids, tokens, rows in _tokens(hasher, batch):
+                some = np.isin(tokens, common)
+                yield _counted(mix(tokens + _before(tokens))[some], _trains(ids, folds, held_out)[rows][some])
+
+    hot, hot_counts = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    if shards > 1:
+        hot, hot_counts = most_frequent(summed(docs.mapInArrow(count_pairs, kinds)))
 
     def is_common(values: np.ndarray) -> np.ndarray:
         return np.isin(values, common)
@@ -173,8 +212,9 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
         hasher = WordHasher()
         for batch in batches:
             for ids, tokens, rows in _tokens(hasher, batch):
-                before = np.concatenate(([END], tokens[:-1])) >> np.uint64(32)
-                shard = (mix(tokens + np.where(is_common(tokens), before, np.uint64(0))) % np.uint64(shards)).astype(np.int64)
+                before = _before(tokens)
+                salt = np.array([zlib.crc32(str(i).encode()) for i in ids], np.uint64)[rows] + (np.arange(len(tokens), dtype=np.uint64) >> np.uint64(16))
+                shard = _deal_out(tokens, before, salt, common, hot, shards)
                 order = np.lexsort((tokens, shard))
                 cuts = np.searchsorted(shard[order], np.arange(shards + 1))
                 trains = _trains(ids, folds, held_out)
@@ -212,6 +252,11 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
             missed = (counts == 0) & (common[at] == words)
             counts[missed] = common_counts[at[missed]]
             parts[missed] = np.log10(WEIGHT * (counts[missed] + 1) / total) - np.log10(counts[missed] + WEIGHT)
+        if len(hot):  # this shard has only some occurrences of a frequent pair
+            keys = mix(words + contexts)
+            at = np.minimum(np.searchsorted(hot, keys), len(hot) - 1)
+            spread = (hot[at] == keys) & is_common(words)
+            parts[spread] = np.log10(hot_counts[at[spread]] + WEIGHT * (counts[spread] + 1) / total) - np.log10(counts[spread] + WEIGHT)
         add = lambda values: np.bincount(rows, values, len(ids))
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "n": add(None).astype(np.int64), "known": add(counts > 0).astype(np.int64),
                          "base": add(np.log10(counts + 1)), "part": add(parts)})

@@ -45,3 +45,21 @@ def test_scores_equal_plain_counts(spark, monkeypatch):
         exact = sum(math.log10((pairs[p] + m * (single[p[1]] + 1) / (n + v + 1)) / (single[p[0]] + m))
                     for p in zip(["", *own], own))
         assert abs(r.score - exact) <= len(own) * language_model.STEP
+
+
+def test_a_frequent_pair_is_spread_over_all_shards():
+    word, before = np.full(8000, 12345, np.uint64), np.full(8000, 678, np.uint64)
+    hot = language_model.mix(word[:1] + before[:1])
+    shard = language_model._deal_out(word, before, np.arange(8000, dtype=np.uint64), word[:1], hot, 8)
+    assert np.bincount(shard, minlength=8).max() < 1200
+
+
+def test_scores_of_a_repeated_word(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 2000)
+    docs = spark.createDataFrame([(i, "again " * 500) for i in range(40)], "doc_id long, text string")
+    train = sum(zlib.crc32(str(i).encode()) % 7 != 2 for i in range(40))
+    m, total = language_model.WEIGHT, train * 501 + 3
+    part = lambda pair, word, before: math.log10((pair * train + m * (word * train + 1) / total) / (before * train + m))
+    exact = part(1, 500, 1) + 499 * part(499, 500, 500) + part(1, 1, 500)
+    for r in language_model.score_documents(docs).collect():
+        assert (r.n_tokens, r.n_known) == (501, 501) and abs(r.score - exact) < 0.01
