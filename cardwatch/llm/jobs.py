@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.llm import (
-    boilerplate, chat, decontamination, fingerprints, language_model, near_duplicates, packing, pages, quality,
+    alignment, boilerplate, chat, decontamination, fingerprints, language_model, near_duplicates, packing, pages, quality,
     toxicity)
 
 
@@ -67,3 +68,10 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of all web pages."""
     return pages.extract_text(table(spark, data_dir, "pages"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document; the groups of ids as a hash."""
+    found = alignment.align_tokenizers(table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
