@@ -7,7 +7,8 @@ computed in two levels:
 1. Every row gets an order-preserving *bucket*: if a row comes before another
    in the requested order, its bucket is not larger.  Buckets come from the
    data (day of a timestamp, top bits of a hash, or approximate quantile cut
-   points), never from partition ids, so two evaluations of a plan agree.
+   points) or are the stored numbers of sorted ranges, so two evaluations of a
+   plan agree.
 2. A window partitioned by the bucket does the local work; a small table of
    one row per bucket gives each bucket its offset (the totals of all earlier
    buckets) or its predecessor's last value; that table is bounded by the
@@ -24,6 +25,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.operators.joins import write_and_read
+from cardwatch.session import scratch_path
+
 DEFAULT_BUCKETS = 256
 BUCKET = "_bucket"
 
@@ -59,6 +63,19 @@ def hash_bucket(hash_key: Column, buckets_log2: int = 10) -> Column:
     return F.shiftright(hash_key, 60 - buckets_log2)
 
 
+def in_ranges(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Write ``df`` in ranges of the given order and add each row's range number as ``_bucket``.
+
+    Spark samples the order columns to cut the ranges, so they hold about as many rows each,
+    whatever the columns' type; more rows make more ranges. Rows that agree in all of
+    ``order_by`` share a range: end with a column that tells them apart where they may be many.
+    As the numbers are stored, later reads agree on them. ``df`` is evaluated twice (to sample
+    and to write); store it first where that is costly.
+    """
+    ranged = df.repartitionByRange(*order_by).withColumn(BUCKET, F.spark_partition_id())
+    return write_and_read(ranged, scratch_path(df.sparkSession, "ranges"))
+
+
 def with_quantile_buckets(df: DataFrame, key: Column, partition_by: Sequence[str] = (),
                           buckets: int = DEFAULT_BUCKETS, descending: bool = False,
                           accuracy: int = 10_000) -> DataFrame:
