@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm import (
-    alignment, boilerplate, chat, decontamination, fingerprints, language_model, near_duplicates, packing, pages, quality,
-    toxicity)
+    alignment, boilerplate, chat, decontamination, fingerprints, language_model, mixture, near_duplicates, packing,
+    pages, quality, toxicity)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     found = alignment.align_tokenizers(table(spark, data_dir, "documents"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs its sources."""
+    return mixture.mix_sources(table(spark, data_dir, "documents"))
