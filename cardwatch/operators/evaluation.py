@@ -171,6 +171,25 @@ def pr_curve(scored: DataFrame) -> DataFrame:
     return curve.unionByName(end)
 
 
+def threshold_report(scored: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """Precision, recall and F1 of class 1 per model if rows are flagged from each threshold on.
+
+    ``flagged`` counts the rows with score >= threshold, ``caught`` those of them with label 1.
+    Each ratio is 0 where its divisor is 0. All thresholds are counted in one aggregation.
+    """
+    def counts(t: float) -> F.Column:
+        hit = F.col("score") >= F.lit(float(t))
+        return F.struct(F.lit(float(t)).alias("threshold"), F.count_if(hit).alias("flagged"),
+                        F.count_if(hit & (F.col("label") == 1)).alias("caught"))
+
+    found = scored.groupBy("model").agg(F.array(*map(counts, thresholds)).alias("t"), F.count_if(F.col("label") == 1).alias("positives"))
+    ratio = lambda a, b: F.coalesce(F.try_divide(F.col(a).cast("double"), b), F.lit(0.0))
+    return (found.select("model", "positives", F.explode("t").alias("t")).select("model", "positives", "t.*")
+            .select("model", "threshold", "flagged", "caught", ratio("caught", F.col("flagged")).alias("precision"),
+                    ratio("caught", F.col("positives")).alias("recall"),
+                    (2 * ratio("caught", F.col("flagged") + F.col("positives"))).alias("f1")))
+
+
 def pr_auc(scored: DataFrame) -> DataFrame:
     """Trapezoid area under the precision-recall curve, points taken in threshold order
     from the (0, 1) end point; NULL without positives.  Not average precision."""
