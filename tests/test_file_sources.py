@@ -39,7 +39,8 @@ def test_label_object_round_trip(spark):
 def test_label_texts_with_commas_quotes_and_accents(spark):
     folder = _folder()
     # Made-up labels, to show that no text is lost or left encoded.
-    labels = {"1": "Yes, confirmed", "2": 'a"b', "3": "café", "4": "}}", "5": None, "6": None, "7": "back\\slash\\", "8": "No}"}
+    labels = {"1": "Yes, confirmed", "2": 'a"b', "3": "café", "4": "}}", "5": None, "6": None, "7": "back\\slash\\", "8": "No}",
+              "9": 'a",b', "10": ",", "11": '","', "12": '\\",', "13": ',"x": "', "14": '"', "15": "",  '",16': "key", "17": "line\nbreak"}
     for indent in (None, 2):
         with open(os.path.join(folder, "labels.json"), "w", encoding="utf-8") as f:
             json.dump({"target": labels}, f, indent=indent)
@@ -49,6 +50,22 @@ def test_label_texts_with_commas_quotes_and_accents(spark):
     assert files.read_label_object(spark, folder).count() == 0
 
 
+def test_one_label_object_is_read_by_several_tasks(spark):
+    path = os.path.join(_folder(), "labels.json")
+    # Made-up label texts, in which quotes and commas mislead at every cut.
+    texts = ['a",b', ",", '\\",', None, "No", '",' * 40]
+    labels = {str(i): texts[i % 6] for i in range(6000)}
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump({"target": labels}, f)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        assert spark.read.option("lineSep", '",').text(path).rdd.getNumPartitions() > 5
+        assert {r.transaction_id: r.fraud_label for r in files.read_label_object(spark, path).collect()} == labels
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_one_large_csv_file_is_read_by_several_tasks(spark):
     path = os.path.join(_folder(), "codes.csv")
     with open(path, "w", encoding="utf-8") as f:
