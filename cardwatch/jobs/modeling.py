@@ -1,11 +1,12 @@
 """Jobs that split, oversample, train, validate, score and explain.
 
 A :class:`TrainingRun` owns one folder below the checkpoint root, named from
-the data folder and the model settings.  It writes the feature table, the
-split, the oversampled training rows, both fitted models, their test scores
-and importances, then a completion marker.  Later jobs of the same session
-load the saved models and tables instead of training again, and scoring jobs
-read the saved dictionaries and label statistics.
+the data folder, the state of its files and the model settings.  It writes the
+feature table, the split, the oversampled training rows, both fitted models,
+their test scores and importances, then a completion marker.  Later jobs, also
+in later sessions, load the saved models and tables instead of training again
+until the exports change, and scoring jobs read the saved dictionaries and
+label statistics.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from __future__ import annotations
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch import __version__
 from cardwatch.jobs import common
 from cardwatch.jobs.common import LABELED_CTE
 from cardwatch.jobs.features import Workspace, feature_table_in
@@ -28,23 +29,17 @@ from cardwatch.operators.sampling import stratified_folds, stratified_split as s
 from cardwatch.operators.timegaps import global_gap
 from cardwatch.plans import cleaning, training
 from cardwatch.plans.features import MODEL_FEATURES
-from cardwatch.session import stable_path
+from cardwatch.plans.labeling import binary_rows
+from cardwatch.session import files_version, is_complete, stable_path
+from cardwatch.sources.tables import RAW_SCHEMAS, table_path
 
 MODELS = ("random_forest", "boosted_trees")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
 FEATURE_SLOTS = [f"feature_{i}" for i in range(len(MODEL_FEATURES))]
 
 
-def _as_columns(rows: DataFrame) -> DataFrame:
+def as_columns(rows: DataFrame) -> DataFrame:
     """(transaction_id, fraud_label, features array) as one column per model feature, by position.
 
     Positional names are needed because the row id is itself one of the model features.
@@ -61,7 +56,8 @@ class TrainingRun:
                  boosting: training.BoostingConfig = training.BoostingConfig(), seed: int = 42):
         self.spark, self.data_dir = spark, data_dir
         self.forest, self.boosting, self.seed = forest, boosting, seed
-        digest = hashlib.sha1(repr((data_dir, forest, boosting, seed)).encode()).hexdigest()[:16]
+        tables = files_version(spark, *(table_path(data_dir, name) for name in RAW_SCHEMAS))
+        digest = hashlib.sha1(repr((__version__, data_dir, tables, forest, boosting, seed)).encode()).hexdigest()[:16]
         self.root = stable_path(spark, "runs", digest)
         self.ws = Workspace(spark, "run", root=f"{self.root}/tables")
         self.inputs: dict[str, DataFrame] | None = None
@@ -73,15 +69,24 @@ class TrainingRun:
 
     def features(self) -> DataFrame:
         path = f"{self.ws.root}/feature_table"
-        if _exists(self.spark, path):
+        if is_complete(self.spark, path):
             return self.spark.read.parquet(path)
         return feature_table_in(self.spark, self.data_dir, self.ws, self.inputs)
 
+    def assignment(self) -> DataFrame:
+        """Which labeled rows are test rows; needs no features."""
+        path = self.path("assignment")
+        if not is_complete(self.spark, path):
+            labeled = self.inputs["labeled"] if self.inputs else common.labeled(self.spark, self.data_dir)
+            rows = write_and_read(binary_rows(labeled).select("transaction_id", "fraud_label"), self.path("labels"))
+            write_and_read(split_rows(rows, seed=self.seed), path)
+        return self.spark.read.parquet(path)
+
     def split(self) -> DataFrame:
         path = self.path("split")
-        if not _exists(self.spark, path):
+        if not is_complete(self.spark, path):
             rows = training.model_rows(self.features(), MODEL_FEATURES)
-            write_and_read(split_rows(rows, seed=self.seed), path)
+            write_and_read(rows.join(self.assignment().drop("fraud_label"), "transaction_id"), path)
         return self.spark.read.parquet(path)
 
     def train_rows(self) -> DataFrame:
@@ -96,14 +101,14 @@ class TrainingRun:
 
     def oversampled(self, exact: bool = True) -> DataFrame:
         path = self.path("oversampled" if exact else "oversampled_approx")
-        if not _exists(self.spark, path):
-            write_and_read(oversample(_as_columns(self.train_rows()), FEATURE_SLOTS, seed=self.seed,
+        if not is_complete(self.spark, path):
+            write_and_read(oversample(as_columns(self.train_rows()), FEATURE_SLOTS, seed=self.seed,
                                       exact=exact), path)
         return self.spark.read.parquet(path)
 
     def ensure_models(self) -> None:
         """Fit and save both models and their test scores unless already stored."""
-        if _exists(self.spark, self.path("complete")):
+        if is_complete(self.spark, self.path("complete")):
             return
         rows = self.oversampled().drop("is_synthetic").cache()
         weighted = training.positive_weights(rows, self.positive_ratio())
@@ -137,7 +142,7 @@ class TrainingRun:
 
     def cross_validation(self) -> DataFrame:
         path = self.path("cross_validation")
-        if not _exists(self.spark, path):
+        if not is_complete(self.spark, path):
             rows = self.oversampled().drop("is_synthetic")
             write_and_read(training.cross_validate(rows, self.positive_ratio(), seed=self.seed,
                                                    forest=self.forest, boosting=self.boosting), path)
@@ -152,7 +157,7 @@ class TrainingRun:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 hold-out split of model rows with exact per-class test quotas."""
-    return TrainingRun(spark, data_dir).split().select("transaction_id", "fraud_label", "is_test")
+    return TrainingRun(spark, data_dir).assignment()
 
 
 # Rows with label 0/1 ranked per class by the seeded hash; exact test quotas by largest remainder.
@@ -178,7 +183,7 @@ STRATIFIED_SPLIT_SQL = "WITH" + SPLIT_CTE + "\nSELECT transaction_id, fraud_labe
 
 def stratified_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded five-fold assignment of the training rows, class shares kept in each fold."""
-    train = TrainingRun(spark, data_dir).train_rows()
+    train = TrainingRun(spark, data_dir).assignment().where(~F.col("is_test"))
     return stratified_folds(train, folds=5, seed=42).select("transaction_id", "fraud_label", "fold")
 
 
@@ -193,7 +198,7 @@ FROM split WHERE NOT is_test
 
 def positive_class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training negatives over positives, counted before oversampling."""
-    return weight_of(TrainingRun(spark, data_dir).train_rows())
+    return weight_of(TrainingRun(spark, data_dir).assignment().where(~F.col("is_test")))
 
 
 POSITIVE_CLASS_WEIGHT_SQL = "WITH" + SPLIT_CTE + r"""
@@ -217,7 +222,7 @@ def smote_approx_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_free_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card and merchant label statistics fitted on training rows only, applied to all rows."""
     run = TrainingRun(spark, data_dir)
-    split = run.split().select("transaction_id", "is_test")
+    split = run.assignment().select("transaction_id", "is_test")
     rows = run.features().where(F.col("fraud_label").isin(0, 1)) \
         .select("transaction_id", "fraud_label", "card_id", "amount", "merchant_id_encoded").join(split, "transaction_id")
     train = rows.where(~F.col("is_test"))
@@ -277,7 +282,7 @@ def cross_validate_resample_in_fold(spark: SparkSession, data_dir: str) -> DataF
     """Five-fold validation where each training part is oversampled on its own."""
     run = TrainingRun(spark, data_dir)
     path = run.path("cross_validation_resampled")
-    if not _exists(spark, path):
+    if not is_complete(spark, path):
         write_and_read(training.cross_validate(run.train_rows(), None, seed=42, forest=run.forest,
                                                boosting=run.boosting, resample_in_fold=True,
                                                features_for_smote=FEATURE_SLOTS), path)

@@ -9,9 +9,9 @@ encoded the same way; a value unseen at fitting gets code k, the dictionary's
 size.
 
 Fitting is one pass: every row is exploded into one (column, value) row per
-encoded column, distinct values are found with a partial aggregate, and
-codes come from the bucketed running count of :mod:`ordered`, partitioned by
-column, so no column's values need to fit in one task.
+encoded column, distinct values are found with a partial aggregate and written
+in sorted ranges, and codes come from the running count of :mod:`ordered` over
+these, so no column's values need to fit in one task.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardwatch.operators.joins import broadcast_if_small
-from cardwatch.operators.ordered import running_totals, string_order_key, with_quantile_buckets
+from cardwatch.operators.joins import broadcast_if_small, write_and_read
+from cardwatch.operators.ordered import in_ranges, running_totals
+from cardwatch.session import scratch_path
 
 SLOTS = ("int_value", "num_value", "str_value")
 
@@ -43,23 +44,17 @@ def _typed_value(column: str, slot: str) -> list:
     return [(F.col(column) if s == slot else F.lit(None)).cast(casts[s]).alias(s) for s in SLOTS]
 
 
-def fit_dictionaries(df: DataFrame, columns: Sequence[str], buckets: int = 64) -> DataFrame:
-    """Fit one dictionary per column of ``df``; see the module notes for the codes.
-
-    ``buckets`` order-preserving buckets per column spread the ranking over
-    that many window partitions.
-    """
+def fit_dictionaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fit one dictionary per column of ``df``; see the module notes for the codes."""
     types = {f.name: f.dataType for f in df.schema.fields}
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), *_typed_value(c, _slot(types[c])))
                         for c in columns])
     values = df.select(F.explode(entries).alias("e")).select("e.*").distinct()
     is_null = F.col(SLOTS[0]).isNull() & F.col(SLOTS[1]).isNull() & F.col(SLOTS[2]).isNull()
+    values = write_and_read(values, scratch_path(df.sparkSession, "values"))
     present = values.where(~is_null)
-    order_key = F.coalesce(F.col("int_value").cast("double"), F.col("num_value"),
-                           string_order_key(F.col("str_value")))
-    bucketed = with_quantile_buckets(present.withColumn("_one", F.lit(1)), order_key,
-                                     partition_by=["column_name"], buckets=buckets, accuracy=1_000)
-    ranked = running_totals(bucketed, [F.col(s) for s in SLOTS], ["_one"], partition_by=["column_name"])
+    ranges = in_ranges(present, ["column_name", *SLOTS]).withColumn("_one", F.lit(1))
+    ranked = running_totals(ranges, [F.col(s) for s in SLOTS], ["_one"], partition_by=["column_name"])
     coded = ranked.select("column_name", *SLOTS, F.col("before__one").cast("int").alias("code"))
     sizes = present.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("code"))
     nulls = (values.where(is_null).select("column_name")

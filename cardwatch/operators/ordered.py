@@ -32,16 +32,6 @@ DEFAULT_BUCKETS = 256
 BUCKET = "_bucket"
 
 
-def string_order_key(c: Column) -> Column:
-    """A double that never decreases as the string increases (byte order).
-
-    Built from the first seven UTF-8 bytes, padded with zero bytes, so strings
-    sharing that prefix share the key.  Used only to choose buckets.
-    """
-    prefix = F.substring(F.encode(c, "UTF-8"), 1, 7)
-    return F.conv(F.rpad(F.hex(prefix), 14, "0"), 16, 10).cast("double")
-
-
 def numeric_order_key(c: Column) -> Column:
     """A double that never decreases as the number increases."""
     return c.cast("double")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.parsing import seconds_between
-from cardwatch.operators.ordered import BUCKET, previous_value, running_totals, with_quantile_buckets
+from cardwatch.operators.ordered import BUCKET, in_ranges, previous_value, running_totals
 
 
 def distinct_time_predecessors(df: DataFrame, time_col: str, id_col: str) -> DataFrame:
@@ -66,13 +66,8 @@ def sequence_within(df: DataFrame, entity: str, time_col: str, id_col: str,
 def time_order_position(df: DataFrame, time_col: str, id_col: str, out: str = "position") -> DataFrame:
     """0-based position of every row when the whole table is ordered by (time, id).
 
-    Buckets are approximate quantiles of a numeric key that never decreases
-    along (time, id): the seconds plus a fraction below one half that grows with
-    the id, so rows sharing one busy timestamp still spread over many buckets.
+    The table is written in ranges of that order, so no task sorts more than a range.
     """
-    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time_col))
-    number = F.col(id_col).cast("double")
-    key = seconds.cast("double") + (1 + number / (F.abs(number) + F.lit(1e9))) / 4
-    bucketed = with_quantile_buckets(df.withColumn("_one", F.lit(1)), key)
-    ranked = running_totals(bucketed, [F.col(time_col), F.col(id_col)], ["_one"])
+    order = [F.col(time_col), F.col(id_col)]
+    ranked = running_totals(in_ranges(df, order).withColumn("_one", F.lit(1)), order, ["_one"])
     return ranked.select(*df.columns, F.col("before__one").alias(out))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str | None = None, app_name: str = "cardwatch",
@@ -55,5 +56,25 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 
 
 def stable_path(spark: SparkSession, *parts: str) -> str:
-    """A deterministic folder below the checkpoint root, shared by jobs of one session."""
-    return "/".join([checkpoint_root(spark), "cardwatch", *parts])
+    """A folder that later sessions find again, for models and streams that outlive a session.
+
+    Spark gives each session a folder of its own for checkpoints; this one lies beside it, in the
+    folder that ``spark.checkpoint.dir`` names.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark).rsplit("/", 1)[0]
+    return "/".join([root.rstrip("/"), "cardwatch", *parts])
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written whole: Spark marks it so at the very end."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(conf).exists(marker)
+
+
+def files_version(spark: SparkSession, *paths: str) -> str:
+    """A name for the present state of files or folders: it changes with any file's path, size or time."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    row = files.select("path", "length", "modificationTime").agg(
+        F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
