@@ -8,28 +8,18 @@ of the hash), so the majority class is not ranked in one task.
 
 SMOTE (Chawla et al., 2002) makes n_majority - n_minority new minority rows,
 each on the segment from a minority row x to one of its k nearest minority
-neighbours.  The neighbour search is exact and distributed:
-
-* Rows are bucketed along the feature with the widest spread; the distance
-  along one feature never exceeds the full distance.
-* First pass: each row is compared with the rows of its own and the two
-  adjacent buckets (an equi-join on the bucket), giving k candidates and the
-  radius R to the k-th.
-* Any true neighbour lies within R along the bucketed feature.  Rows whose R
-  fits inside the adjacent buckets are final; the others are compared again
-  with every bucket within R, which is exact.  No candidate list is capped.
-
-The approximate variant keeps the first pass only.
+neighbours, which :mod:`neighbours` finds over a tree of cells, exactly or within
+a stated error.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.operators.neighbours import nearest_neighbours
 from cardwatch.operators.ordered import hash_bucket, hash_order_key, running_totals
 
 HASH_SCALE = float(1 << 60)
@@ -94,81 +84,9 @@ def positive_class_weight(train: DataFrame, label: str = "fraud_label") -> DataF
                 F.try_divide(F.col("negatives").cast("double"), F.col("positives")).alias("weight"))
 
 
-def _sq_distance(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def nearest_neighbours(points: DataFrame, k: int = 5, per_bucket: int = 64,
-                       exact: bool = True, max_buckets: int = 10_000) -> DataFrame:
-    """The k nearest other rows of every row of ``points`` (columns ``id``, ``features``).
-
-    Returns ``id``, ``neighbours``: an array of k structs (``dist2``, ``nid``,
-    ``nfeatures``) ordered by squared distance, then neighbour id.  Buckets
-    along the widest feature hold about ``per_bucket`` rows each: their edges
-    are approximate quantiles (at most ``max_buckets`` numbers reach the
-    driver) and ``Bucketizer`` assigns them by binary search.
-    """
-    dims = len(points.select("features").first()["features"])
-    stats = points.agg(F.count(F.lit(1)).alias("n"),
-                       *[F.stddev_pop(F.col("features")[i]).alias(f"s{i}") for i in range(dims)]).first()
-    axis = max(range(dims), key=lambda i: (stats[f"s{i}"] or 0.0))
-    buckets = max(1, min(max_buckets, stats["n"] // max(per_bucket, 1)))
-    coord = F.col("features")[axis]
-    edges = []
-    if buckets > 1:
-        cuts = points.agg(F.percentile_approx(coord, [i / buckets for i in range(1, buckets)], 10_000)).first()[0]
-        edges = sorted(set(float(c) for c in cuts))
-    splits = [float("-inf"), *edges, float("inf")]
-
-    def bucket_of(df: DataFrame, source: Column, out: str) -> DataFrame:
-        if len(splits) < 3:
-            return df.withColumn(out, F.when(source.isNotNull(), F.lit(0).cast("long")))
-        tmp = df.withColumn("_edge_in", source)
-        return Bucketizer(splits=splits, inputCol="_edge_in", outputCol="_edge_out",
-                          handleInvalid="keep").transform(tmp) \
-            .withColumn(out, F.col("_edge_out").cast("long")).drop("_edge_in", "_edge_out")
-
-    based = bucket_of(points.select("id", "features", coord.alias("_a")), F.col("_a"), "_b")
-
-    def search(probe: DataFrame, first_b: Column, last_b: Column) -> DataFrame:
-        """Compare each probe row with the rows of buckets first_b..last_b; keep the k best."""
-        probes = probe.select("id", "features", "_a", *(["radius2"] if "radius2" in probe.columns else []),
-                              F.explode(F.sequence(first_b, last_b)).alias("_b"))
-        cands = (probes.join(based.select(F.col("id").alias("nid"), F.col("features").alias("nfeatures"),
-                                          F.col("_a").alias("_na"), "_b"), "_b")
-                 .where(F.col("nid") != F.col("id")))
-        if "radius2" in probe.columns:
-            cands = cands.where((F.col("_na") - F.col("_a")) * (F.col("_na") - F.col("_a")) <= F.col("radius2"))
-        scored = cands.select("id", "nid", "nfeatures", _sq_distance(F.col("features"), F.col("nfeatures"))
-                              .alias("dist2"))
-        best = Window.partitionBy("id").orderBy("dist2", "nid")
-        top = scored.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k)
-        return top.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("dist2", "nid", "nfeatures")))
-                                     .alias("neighbours"))
-
-    last = len(splits) - 2
-    first = search(based, F.greatest(F.col("_b") - 1, F.lit(0)), F.least(F.col("_b") + 1, F.lit(last)))
-    if not exact:
-        return first
-    checked = based.join(first, "id", "left").withColumn(
-        "radius2", F.when(F.size("neighbours") >= k, F.element_at("neighbours", k)["dist2"]))
-    radius = F.sqrt(F.col("radius2"))
-    checked = bucket_of(checked, F.col("_a") - radius, "_lo_b")
-    checked = bucket_of(checked, F.col("_a") + radius, "_hi_b")
-    settled = (F.col("radius2").isNotNull() & (F.col("_lo_b") >= F.col("_b") - 1)
-               & (F.col("_hi_b") <= F.col("_b") + 1))
-    done = checked.where(settled).select("id", "neighbours")
-    rest = (checked.where(~settled | F.col("radius2").isNull())
-            .withColumn("_lo_b", F.coalesce("_lo_b", F.lit(0)))
-            .withColumn("_hi_b", F.coalesce("_hi_b", F.lit(last)))
-            .withColumn("radius2", F.coalesce(F.col("radius2"), F.lit(float("inf")))))
-    second = search(rest, F.col("_lo_b"), F.col("_hi_b"))
-    return done.unionByName(second)
-
-
 def smote(train: DataFrame, features: Sequence[str], label: str = "fraud_label",
           id_col: str = "transaction_id", k: int = 5, seed: int = 42, exact: bool = True,
-          per_bucket: int = 64) -> DataFrame:
+          per_bucket: int = 2000) -> DataFrame:
     """Balance the classes with interpolated minority rows.
 
     Returns every input row (``is_synthetic`` false) plus n_majority -

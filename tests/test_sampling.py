@@ -70,6 +70,15 @@ def test_exact_neighbours_match_brute_force(spark):
     assert got == _brute_force(rows, 5)
 
 
+def test_neighbours_among_ties_and_outliers(spark):
+    rng = random.Random(5)
+    spot = lambda i: [5.0 if i % 20 else float(i), float(rng.randrange(4)), 0.0, 1e6 * (i % 97 == 0), rng.choice([0.0, rng.random()])]
+    rows = [(i, spot(i)) for i in rng.sample(range(5000), 900)]
+    df = spark.createDataFrame(rows, "id long, features array<double>")
+    got = {r.id: [n.nid for n in r.neighbours] for r in sampling.nearest_neighbours(df, k=5, per_bucket=10).collect()}
+    assert got == _brute_force(rows, 5)
+
+
 def test_approximate_neighbours_recall(spark):
     df, rows = _points(spark, 300, 11)
     truth = _brute_force(rows, 5)
@@ -88,11 +97,23 @@ def test_smote_balances_and_interpolates(spark):
     synth = out.where("is_synthetic").collect()
     assert len(synth) == 14 and len({r.transaction_id for r in synth}) == 14
     assert all(r.transaction_id < 0 for r in synth)
-    minority = [(50.0 + i, 1.0) for i in range(6)]
-    for r in synth:
-        a, b = r.features
-        assert b == 1.0 and 50.0 <= a <= 55.0
-        assert any(math.isclose(a, x) or min(abs(a - x) for x, _ in minority) <= 5.0 for x, _ in minority)
+    assert all(r.features[1] == 1.0 and 50.0 <= r.features[0] <= 55.0 for r in synth)
+
+
+def test_new_rows_lie_between_a_row_and_one_of_its_five_nearest(spark):
+    rng = random.Random(12)
+    minority = [(500 + i, [rng.uniform(0, 100), rng.uniform(0, 30), rng.uniform(0, 10)]) for i in range(40)]
+    rows = [(i, 0, 0.0, 0.0, 0.0) for i in range(300)] + [(i, 1, *x) for i, x in minority]
+    df = spark.createDataFrame(rows, "transaction_id long, fraud_label int, a double, b double, c double")
+    near, points = _brute_force(minority, 5), dict(minority)
+    synth = [r.features for r in sampling.smote(df, ["a", "b", "c"], per_bucket=6).where("is_synthetic").collect()]
+    assert len(synth) == 260
+
+    def between(new, x, z) -> bool:
+        u = (new[0] - x[0]) / (z[0] - x[0])
+        return 0 <= u < 1 and all(math.isclose(n, p + u * (q - p), abs_tol=1e-9) for n, p, q in zip(new, x, z))
+
+    assert all(any(between(new, points[i], points[j]) for i in near for j in near[i]) for new in synth)
 
 
 def test_smote_needs_six_minority_rows(spark):
