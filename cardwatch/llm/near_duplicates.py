@@ -30,8 +30,8 @@ MANTISSA_BITS = 10
 CHANCE = 2.0 ** -MANTISSA_BITS / 3
 #: Pairs whose estimate lies so far below the wanted similarity (five standard errors) are not confirmed.
 SLACK = 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
-#: Members of a bucket that are compared with each other at once.
-BLOCK = 512
+#: Shingles of a group's members that are compared with each other at once.
+BLOCK = 2_000_000
 
 _VALUE_BITS, _ROUND_BITS = 42, 14
 
@@ -132,30 +132,67 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent:
             .where(100 * F.col("common") >= percent * (size("a") + size("b") - F.col("common"))).select("a", "b"))
 
 
-def _across_components(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of similar registers among members of one bucket that lie in different components.
+class Overlaps:
+    """How many shingles one of several sets shares with each of them."""
 
-    Large buckets are cut into blocks, and each pair of blocks meets in a group of its own.
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self._ends = np.cumsum([0, *map(len, sets)])
+        _, self._codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self._first = np.concatenate(([0], np.cumsum(counts)))
+        self._owners = np.repeat(np.arange(len(sets)), np.diff(self._ends))[np.argsort(self._codes, kind="stable")]
+
+    def of(self, i: int) -> np.ndarray:
+        codes = self._codes[self._ends[i]:self._ends[i + 1]]
+        sizes = self._first[codes + 1] - self._first[codes]
+        place = np.repeat(self._first[codes] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.bincount(self._owners[place], minlength=len(self._ends) - 1)
+
+
+def joining_links(rep: np.ndarray, component: np.ndarray, left: np.ndarray, right: np.ndarray, signs: np.ndarray,
+                  sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between ``left`` and ``right`` members that join different components, no more than it takes.
+
+    Members whose registers look alike are confirmed on their full sets. Once two components are
+    linked they count as one.
+    """
+    overlaps, component, found = Overlaps(sets), component.copy(), []
+    sizes = np.array([len(s) for s in sets])
+    for i in left:
+        fit = right[component[right] != component[i]]
+        fit = fit[estimate(signs[i], signs[fit]) >= percent / 100 - SLACK]
+        if not len(fit):
+            continue
+        common = overlaps.of(i)[fit]
+        for j in fit[100 * common >= percent * (sizes[i] + sizes[fit] - common)]:
+            if component[i] != component[j]:
+                component[component == component[j]] = component[i]
+                found.append((max(rep[i], rep[j]), min(rep[i], rep[j])))
+    return found
+
+
+def _across_components(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) that join the components of each group (pivot, rep, component, bands, n_shingles).
+
+    Large groups are cut into blocks by the size of their sets, and each pair of blocks meets in a
+    task of its own.
     """
-    parts = F.ceil(F.col("members") / BLOCK)
-    block = F.pmod(F.xxhash64("rep"), parts)
-    meetings = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    meetings = meetings.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                               "block", "rep", "component", "bands")
+    parts = members.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("parts"))
+    meetings = members.join(parts, "pivot").withColumn("block", F.pmod(F.xxhash64("rep"), "parts")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    sets = stored(shingle_sets(docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+                  .dropDuplicates(["doc_id"])).withColumnRenamed("doc_id", "rep")
+    meetings = meetings.join(sets, "rep").select(
+        "pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "rep",
+        "component", "bands", "shingles")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        low, high = group.low.iloc[0], group.high.iloc[0]
         signs = np.stack([np.asarray(x, np.int64) for x in group.bands]).view(np.uint16)
         rep, component, at = (group[c].to_numpy() for c in ("rep", "component", "block"))
-        left, right = np.flatnonzero(at == low), np.flatnonzero(at == high)
-        found = []
-        for i in left:
-            fit = right[(component[right] != component[i]) & ((rep[right] > rep[i]) | (low != high))]
-            fit = fit[estimate(signs[i], signs[fit]) >= percent / 100 - SLACK]
-            found += [(min(rep[i], rep[j]), max(rep[i], rep[j])) for j in fit]
-        return pd.DataFrame(found, columns=["b", "a"], dtype="int64")
+        found = joining_links(rep, component, np.flatnonzero(at == group.low.iloc[0]), np.flatnonzero(at == group.high.iloc[0]),
+                              signs, [np.frombuffer(x, np.uint64) for x in group.shingles], percent)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return meetings.groupBy("bucket", "low", "high").applyInPandas(compare, "b long, a long").distinct()
+    return meetings.groupBy("pivot", "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -171,28 +208,28 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     before any search, so a large group of copies costs one search. Other columns are ignored.
 
     Each bucket of equal bands is searched from one pivot, which joins groups of near
-    copies without comparing all their pairs. Buckets with the same members share it. Buckets that then still hold several
-    components are compared between these, so no link that the bands show is lost.
+    copies without comparing all their pairs. Where the buckets of a pivot then still hold
+    several components, these are compared with each other, so no link that the bands show is
+    lost; only as many links are passed on as it takes to join the components.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     sketches = stored(sketch(docs))
     reps = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_print")
-                  .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")))
+                  .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles")))
     buckets = reps.select("rep", F.posexplode("bands")).select("rep", F.xxhash64("pos", "col").alias("bucket"))
     pivots = buckets.groupBy("bucket").agg(F.count("*").alias("members"),
                                            F.min_by("rep", F.xxhash64("rep")).alias("pivot")).where("members > 1")
-    members = stored(buckets.join(pivots, "bucket"))
+    members = stored(buckets.join(pivots, "bucket").select("pivot", "rep").distinct())
     pairs = members.where("rep <> pivot").select(F.greatest("rep", "pivot").alias("a"),
                                                  F.least("rep", "pivot").alias("b")).distinct()
     links = stored(_confirmed(pairs, reps, docs, percent))
     labels = connected_components(links)
 
     placed = members.join(labels, F.col("rep") == F.col("id"), "left").select(
-        "bucket", "rep", "members", F.coalesce("component", "rep").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    rest = placed.join(mixed.select("bucket"), "bucket").join(reps.select("rep", "bands"), "rep")
-    more = _confirmed(_across_components(rest, percent), reps, docs, percent)
-    labels = stored(connected_components(links.union(more.select("a", "b"))))
+        "pivot", "rep", F.coalesce("component", "rep").alias("component"))
+    mixed = placed.groupBy("pivot").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    rest = stored(placed.join(mixed.select("pivot"), "pivot").join(reps.select("rep", "bands", "n_shingles"), "rep"))
+    labels = stored(connected_components(links.union(_across_components(rest, docs, percent))))
 
     groups = reps.join(labels, F.col("rep") == F.col("id"), "left").select(
         "set_print", F.coalesce("component", "rep").alias("component_id"))

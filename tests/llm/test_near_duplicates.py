@@ -6,7 +6,11 @@ import os
 import random
 import re
 
-from cardwatch.llm.near_duplicates import near_duplicates
+import numpy as np
+import pyarrow as pa
+
+from cardwatch.llm.near_duplicates import joining_links, near_duplicates, registers
+from cardwatch.llm.words import WordHasher, shingles
 from tests.conftest import data_dir
 
 
@@ -59,6 +63,23 @@ def test_equals_brute_force_on_edited_families(spark):
     assert {tuple(r) for r in near_duplicates(docs).collect()} == brute_force(rows)
 
 
+def test_a_family_passes_on_no_more_links_than_join_it():
+    # Made-up texts of 200 words, each with four of a common text's words changed: most pairs look alike, few are linked.
+    rng, counts = random.Random(2), []
+    base = [f"w{i}" for i in range(200)]
+    for n in (100, 400):
+        words = [[f"x{rng.randrange(10 ** 6)}" if i in changed else w for i, w in enumerate(base)]
+                 for changed in (rng.sample(range(200), 4) for _ in range(n))]
+        column = pa.array([" ".join(w) for w in words])
+        (_, hashes, ends), = WordHasher().blocks(column)
+        sets = [shingles(hashes[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+        ids = np.arange(n)
+        links = joining_links(ids, ids, ids, ids, np.stack([registers(s) for s in sets]), sets, 75)
+        groups = {(i, c) for i, _, c, _ in brute_force([(i, " ".join(w)) for i, w in enumerate(words)])}
+        counts.append(n - len({c for _, c in groups}))
+        assert len(links) == counts[-1] > 0
+
+
 def test_empty_table_and_null_id(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
