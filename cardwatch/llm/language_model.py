@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from cardwatch.llm.components import stored
 from cardwatch.llm.words import WordHasher, mix
 
 #: Weight M of the smoothing, tokens per shard, and the share of all tokens from which a word or pair is frequent, as it is from a tenth of a shard.
-WEIGHT, SHARD_TOKENS, FREQUENT = 500.0, 3_000_000, 1e-3
+WEIGHT, SHARD_TOKENS, FREQUENT = 500.0, 1_000_000, 1e-3
 #: The end of a text, also the context of the next text's first word.
 END = np.uint64(0x5851F42D4C957F2D)
 #: Log-probabilities are kept in steps of this size, from LOWEST up.
@@ -232,15 +233,15 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
                                                      ["shard", "words", "sizes", "contexts", "places", "ids", "trains"])
 
     def score(table: pa.Table) -> pa.Table:
-        words, contexts, rows, trains, ids = [], [], [], [], []
-        for found, sizes, before, places, own, used in zip(*(table.column(i).to_pylist() for i in range(1, 7))):
+        words, contexts, rows = [], [], []
+        ids, trains = (pc.list_flatten(table.column(i)).to_numpy() for i in (5, 6))
+        first = np.cumsum([0, *pc.list_value_length(table.column(5)).to_pylist()])
+        for (found, sizes, before, places), start in zip(zip(*(table.column(i).to_pylist() for i in range(1, 5))), first):
             words.append(np.repeat(np.frombuffer(found, np.uint64), np.frombuffer(sizes, np.uint32)))
             contexts.append(np.frombuffer(before, np.uint32).astype(np.uint64))
-            places = np.frombuffer(places, np.uint16).astype(np.int64)
-            rows.append(places + len(ids))
-            trains.append(np.array(used, bool)[places])
-            ids += own
-        words, contexts, rows, trains = map(np.concatenate, (words, contexts, rows, trains))
+            rows.append(np.frombuffer(places, np.uint16) + start)
+        words, contexts, rows = map(np.concatenate, (words, contexts, rows))
+        trains = trains[rows]
         seen, counts = np.unique(words[trains], return_counts=True)
         usual = ~is_common(seen)
         counts = np.where(usual, counts, common_counts[np.minimum(np.searchsorted(common, seen), max(0, len(common) - 1))]
