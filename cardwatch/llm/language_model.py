@@ -16,10 +16,12 @@ from __future__ import annotations
 import tempfile
 import zlib
 from collections.abc import Iterator
+from itertools import count as count_from
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from cardwatch.llm.words import WordHasher, mix
 WEIGHT, SHARD_TOKENS, FREQUENT = 500.0, 1_000_000, 1e-3
 #: The end of a text, also the context of the next text's first word.
 END = np.uint64(0x5851F42D4C957F2D)
+#: Documents of a block; their numbers, with a bit for those in training, fill 16 bits.
+BLOCK_DOCS = 1 << 15
 #: Log-probabilities are kept in steps of this size, from LOWEST up.
 STEP, LOWEST = 2.0 ** -11, -20.0
 
@@ -130,8 +134,8 @@ def _tokens(hasher: WordHasher, batch: pa.RecordBatch) -> Iterator[tuple[np.ndar
     ids = np.array(batch.column(0).to_pylist(), object)
     for row, words, offsets in hasher.blocks(batch.column(1)):
         lengths = np.diff(offsets)
-        for part in range(0, len(lengths), 60_000):
-            some = lengths[part:part + 60_000]
+        for part in range(0, len(lengths), BLOCK_DOCS):
+            some = lengths[part:part + BLOCK_DOCS]
             begin, finish = offsets[part], offsets[part + len(some)]
             docs = np.repeat(np.arange(len(some)), some + 1)
             tokens = np.full(len(docs), END, np.uint64)
@@ -210,38 +214,36 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
         return np.isin(values, common)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, blocks = WordHasher(), count_from(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for ids, tokens, rows in _tokens(hasher, batch):
-                before = _before(tokens)
+                before, block = _before(tokens), next(blocks)
                 salt = np.array([zlib.crc32(str(i).encode()) for i in ids], np.uint64)[rows] + (np.arange(len(tokens), dtype=np.uint64) >> np.uint64(16))
                 shard = _deal_out(tokens, before, salt, common, hot, shards)
                 order = np.lexsort((tokens, shard))
                 cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-                trains = _trains(ids, folds, held_out)
+                places = (rows | _trains(ids, folds, held_out)[rows] * BLOCK_DOCS).astype(np.uint16)
                 out: list[tuple] = []
                 for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
                     if a < b:
                         part = order[a:b]
                         found, sizes = np.unique(tokens[part], return_counts=True)
-                        used, places = np.unique(rows[part], return_inverse=True)
-                        out.append((number, found.tobytes(), sizes.astype(np.uint32).tobytes(), before[part].astype(np.uint32).tobytes(),
-                                    places.astype(np.uint16).tobytes(), list(ids[used]), list(trains[used])))
-                kinds = [pa.int64(), *[pa.binary()] * 4, pa.list_(pa.int64()), pa.list_(pa.bool_())]
+                        own = (None, None) if out else (list(ids), np.bincount(rows, minlength=len(ids)))
+                        out.append((number, block, *own, found.tobytes(), sizes.astype(np.uint32).tobytes(),
+                                    before[part].astype(np.uint32).tobytes(), places[part].tobytes()))
+                kinds = [pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 2, *[pa.binary()] * 4]
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
-                                                     ["shard", "words", "sizes", "contexts", "places", "ids", "trains"])
+                                                     ["shard", "block", "ids", "lengths", "words", "sizes", "contexts", "places"])
 
     def score(table: pa.Table) -> pa.Table:
         words, contexts, rows = [], [], []
-        ids, trains = (pc.list_flatten(table.column(i)).to_numpy() for i in (5, 6))
-        first = np.cumsum([0, *pc.list_value_length(table.column(5)).to_pylist()])
-        for (found, sizes, before, places), start in zip(zip(*(table.column(i).to_pylist() for i in range(1, 5))), first):
+        for i, (found, sizes, before, places) in enumerate(zip(*(table.column(c).to_pylist() for c in range(4, 8)))):
             words.append(np.repeat(np.frombuffer(found, np.uint64), np.frombuffer(sizes, np.uint32)))
             contexts.append(np.frombuffer(before, np.uint32).astype(np.uint64))
-            rows.append(np.frombuffer(places, np.uint16) + start)
+            rows.append(np.frombuffer(places, np.uint16).astype(np.int64) + i * 2 * BLOCK_DOCS)
         words, contexts, rows = map(np.concatenate, (words, contexts, rows))
-        trains = trains[rows]
+        trains = rows & BLOCK_DOCS > 0
         seen, counts = np.unique(words[trains], return_counts=True)
         usual = ~is_common(seen)
         counts = np.where(usual, counts, common_counts[np.minimum(np.searchsorted(common, seen), max(0, len(common) - 1))]
@@ -258,13 +260,30 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
             at = np.minimum(np.searchsorted(hot, keys), len(hot) - 1)
             spread = (hot[at] == keys) & is_common(words)
             parts[spread] = np.log10(hot_counts[at[spread]] + WEIGHT * (counts[spread] + 1) / total) - np.log10(counts[spread] + WEIGHT)
-        add = lambda values: np.bincount(rows, values, len(ids))
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "n": add(None).astype(np.int64), "known": add(counts > 0).astype(np.int64),
-                         "base": add(np.log10(counts + 1)), "part": add(parts)})
-
-    scored = (docs.mapInArrow(deal, "shard long, words binary, sizes binary, contexts binary, places binary, "
-                                    "ids array<long>, trains array<boolean>")
-              .groupBy("shard").applyInArrow(score, "doc_id long, n long, known long, base double, part double")
+        found, rows = np.unique(rows, return_inverse=True)
+        cuts = np.searchsorted(found, np.arange(len(table) + 1) * 2 * BLOCK_DOCS)
+
+        def per_row(values: np.ndarray) -> pa.Array:
+            return pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+
+        add = lambda values, kind: per_row(np.bincount(rows, values, len(found)).astype(kind))
+        return pa.table([*table.select(["block", "ids", "lengths"]).columns, per_row((found % BLOCK_DOCS).astype(np.uint16)),
+                         add(counts > 0, np.uint32), add(np.log10(counts + 1), np.float64), add(parts, np.float32)],
+                        ["block", "ids", "lengths", "places", "known", "base", "part"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """The documents of a block with the sums of their parts from all shards."""
+        ids, lengths = (pc.list_flatten(table.column(i)).to_numpy(zero_copy_only=False) for i in (1, 2))
+        sums = np.zeros((3, len(ids)))
+        for places, *parts in zip(*(table.column(i).to_pylist() for i in range(3, 7))):
+            sums[:, np.frombuffer(places, np.uint16)] += [np.frombuffer(part, kind) for part, kind in zip(parts, (np.uint32, np.float64, np.float32))]
+        return pa.table({"doc_id": pc.list_flatten(table.column(1)), "n": lengths, "known": sums[0].astype(np.int64), "base": sums[1], "part": sums[2]})
+
+    scored = (docs.mapInArrow(deal, "shard long, block long, ids array<long>, lengths array<long>, words binary, sizes binary, "
+                                    "contexts binary, places binary")
+              .groupBy("shard").applyInArrow(score, "block long, ids array<long>, lengths array<long>, places binary, "
+                                                    "known binary, base binary, part binary")
+              .groupBy("block").applyInArrow(add_up, "doc_id long, n long, known long, base double, part double")
               .groupBy("doc_id").agg(F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"),
                                      F.sum("base").alias("base"), F.sum("part").alias("score")))
     return scored.select(

@@ -54,6 +54,13 @@ def test_a_frequent_pair_is_spread_over_all_shards():
     assert np.bincount(shard, minlength=8).max() < 1200
 
 
+def test_rows_of_one_document_and_none(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a"), (None, "b"), (2, "a b")], "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
+    assert {i: r.n_tokens for i, r in found.items()} == {1: 5, None: 2, 2: 3}
+    assert language_model.score_documents(docs.limit(0)).count() == 0
+
+
 def test_scores_of_a_repeated_word(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 2000)
     docs = spark.createDataFrame([(i, "again " * 500) for i in range(40)], "doc_id long, text string")
