@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ TRAINING_PAGES, LAYOUTS = 150, 3
 #: Loss of certainty that each further cut must make good.
 CUT_COST = 0.5
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^<]+|<", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>=]+|=)*+)(?:>|\Z)|[^<]+|<", re.S)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -114,6 +115,7 @@ def describe(root: Node) -> tuple[list[Node], np.ndarray]:
             for name in ("chars", "linked", "nodes"):
                 setattr(node.parent, name, getattr(node.parent, name) + getattr(node, name))
     rows, depth, flags = [], {None: 0}, {None: (0,) * len(GROUPS)}
+    siblings: dict[Node | None, Counter] = {}
     whole = max(1, root.chars)
     for node in order:
         depth[node] = depth[node.parent] + 1
@@ -124,10 +126,12 @@ def describe(root: Node) -> tuple[list[Node], np.ndarray]:
         flags[node] = tuple(max(a, b) for a, b in zip(own, flags[node.parent]))
         if node.tag in INLINE or not node.chars:
             continue
-        siblings = [x for x in node.parent.items if isinstance(x, Node)] if node.parent else [node]
+        if node.parent not in siblings:
+            siblings[node.parent] = Counter(x.tag for x in node.parent.items if isinstance(x, Node)) if node.parent else Counter([node.tag])
+        tags = siblings[node.parent]
         nodes.append(node)
         rows.append((np.log1p(node.chars), node.chars / node.nodes, node.linked / node.chars, node.chars / whole, depth[node],
-                     min(50, len(siblings)), sum(x.tag == node.tag for x in siblings[:50]) / min(50, len(siblings)),
+                     np.log1p(tags.total()), tags[node.tag] / tags.total(),
                      node.tag in ("p", "h1", "h2", "h3", "pre", "blockquote"), *own, *flags[node]))
     return nodes, np.array(rows, float).reshape(len(rows), 8 + 2 * len(GROUPS))
 

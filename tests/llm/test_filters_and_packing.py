@@ -25,6 +25,15 @@ def test_shared_lines_stay_in_their_first_document(spark):
     assert remove_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_rows_without_a_site_are_no_site(spark):
+    rows = [(i, "shared line", f"site{i}" if i < 7 else None, 5, "x") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, removed_lines int, removed_positions string")
+    found = remove_shared_lines(docs, min_sites=8)
+    assert found.columns == ["doc_id", "text", "source", "removed_positions", "removed_lines"]
+    assert {(r.text, r.removed_lines) for r in found.collect()} == {("shared line", 0)}
+    assert sum(r.text == "" for r in remove_shared_lines(docs, min_sites=7).collect()) == 8
+
+
 def test_benchmark_passages_with_edits(spark):
     item = "Which of the seven rivers named in the old song runs north before it reaches the sea?"
     docs = [(1, f"Before. {item} After."), (2, item.upper().replace(" ", " \n")), (3, "x " + item.replace("seven", "eleven")),

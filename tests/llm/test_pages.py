@@ -10,6 +10,12 @@ from cardwatch.llm import pages
 from tests.conftest import data_dir
 
 
+def test_quotes_open_a_value_only_after_an_equals_sign():
+    # Markup made up for the test.
+    page = "<p><a href=x title=Bob's>Hello</a> world. I don't know. <b title='a>b' id = \"c>d\">Bold</b> <i a='>open</i> end"
+    assert pages.blocks(pages.parse(page), set()) == ["Hello world. I don't know. Bold open end"]
+
+
 def test_extracts_articles(spark):
     table = spark.read.parquet(os.path.join(data_dir("sf0.01"), "pages.parquet"))
     known = {r.page_id: r.html for r in table.collect()}
