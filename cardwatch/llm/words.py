@@ -28,9 +28,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class WordHasher:
-    """Hashes the words of text columns; one instance serves a task."""
+    """Hashes the words of text columns, or their first ``longest`` bytes; one instance serves a task."""
 
-    def __init__(self) -> None:
+    def __init__(self, longest: int | None = None) -> None:
+        self._longest = longest
         table = np.random.default_rng(12345).integers(1, 1 << 63, 256, dtype=np.uint64)
         table[65:91] = table[97:123]
         self._letters = table
@@ -74,6 +75,8 @@ class WordHasher:
         before[offsets[offsets < size]] = False  # words end where their text ends
         after[offsets[offsets > 0] - 1] = False
         starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+        if self._longest:
+            ends = np.minimum(ends, starts + self._longest)
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(self._letters[data] * self._power[:size], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * self._inverse[starts])
