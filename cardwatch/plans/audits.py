@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.parsing import label_code
+from cardwatch.functions.parsing import label_code, parse_integer, parse_local_time, parse_money, parse_month_year
+
+#: The key of each raw table, and what its text columns must hold for a row to be taken in.
+TYPED_COLUMNS = {
+    "card_txns": ("id", {"amount": "money", "date": "time"}),
+    "fraud_labels": ("transaction_id", {"transaction_id": "integer"}),
+    "cardholders": ("id", {"per_capita_income": "money or null", "yearly_income": "money or null", "total_debt": "money or null"}),
+    "cards": ("id", {"credit_limit": "money", "expires": "month", "acct_open_date": "month"}),
+}
+_PARSERS = {"money": parse_money, "money or null": parse_money, "time": parse_local_time, "integer": parse_integer,
+            "month": parse_month_year}
 
 
 def duplicate_transactions(raw_transactions: DataFrame) -> DataFrame:
@@ -71,3 +81,25 @@ def card_owner_mismatch(transactions: DataFrame, cards: DataFrame) -> DataFrame:
             .join(owners, "card_id", "inner")
             .where(~F.col("client_id").eqNullSafe(F.col("owner_id")))
             .select("transaction_id", "card_id", "client_id", "owner_id"))
+
+
+def unreadable_values(raw_tables: dict[str, DataFrame]) -> DataFrame:
+    """Every value of the raw tables that can't be read as its column's type.
+
+    ``raw_tables`` maps names of ``TYPED_COLUMNS`` to tables. Returns ``table_name``, ``row_id``,
+    ``column_name`` and ``value``, the text as delivered; a row with two such values gives two rows,
+    its repeats none. A table is read once, and only the values found are shuffled.
+    """
+    found = None
+    for name, table in raw_tables.items():
+        key, columns = TYPED_COLUMNS[name]
+        faults = []
+        for column, kind in columns.items():
+            bad = _PARSERS[kind](column).isNull()
+            if kind == "money or null":
+                bad = bad & F.col(column).isNotNull()
+            faults.append(F.when(bad, F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value"))))
+        rows = table.select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("row_id"),
+                            F.explode(F.array_compact(F.array(*faults))).alias("fault")).select("table_name", "row_id", "fault.*")
+        found = rows if found is None else found.union(rows)
+    return found.distinct()
