@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.operators.joins import parts_for
 from cardwatch.plans.labeling import labeled_transactions
 from cardwatch.sources.ingest import (
     ingest_cardholders, ingest_cards, ingest_fraud_labels, ingest_mcc_codes,
@@ -47,7 +48,10 @@ def valid_mcc_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labeled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labeled_transactions(valid_transactions(spark, data_dir), valid_labels(spark, data_dir))
+    """Labeled transactions. Both tables are dealt out by id alike, so the join needs no further shuffle."""
+    txns, labels = raw(spark, data_dir, "card_txns"), raw(spark, data_dir, "fraud_labels")
+    parts = parts_for(max(txns.count(), labels.count()), txns)
+    return labeled_transactions(ingest_transactions(txns, parts).valid, ingest_fraud_labels(labels, parts).valid)
 
 
 # --- plain-SQL fragments (DuckDB dialect) ----------------------------------

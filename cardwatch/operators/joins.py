@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+ROWS_PER_TASK = 1_000_000
 
 
 def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
@@ -21,6 +22,16 @@ def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_RO
     return F.broadcast(side) if rows <= max_rows else side
 
 
+def parts_for(rows: int, df: DataFrame) -> int | None:
+    """Into how many parts to deal ``rows`` rows by key before they are sorted or grouped.
+
+    Adaptive execution merges parts by their compressed bytes, so a task over narrow rows may hold
+    tens of millions of them. ``None``: the tasks that run at once hold few enough as it is.
+    """
+    parts = -(-rows // ROWS_PER_TASK)
+    return parts if parts > df.sparkSession.sparkContext.defaultParallelism else None
+
+
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as parquet to ``path`` and return the stored table.
 

@@ -61,17 +61,22 @@ def typed_transactions(raw: DataFrame) -> DataFrame:
                     "merchant_city", "merchant_state", "zip", "mcc", "errors"))
 
 
-def ingest_transactions(raw: DataFrame) -> Ingested:
+def _once(typed: DataFrame, key: str, parts: int | None) -> DataFrame:
+    """One row per key; with ``parts``, the rows are dealt out into that many parts first."""
+    return (typed.repartition(parts, key) if parts else typed).dropDuplicates([key])
+
+
+def ingest_transactions(raw: DataFrame, parts: int | None = None) -> Ingested:
     """Type amount and date; reject rows whose amount or date is unreadable.
 
     Output: one row per distinct valid transaction, amount as a double with its
     sign, date as a timestamp without zone; other columns unchanged.
     """
-    valid = typed_transactions(raw).dropDuplicates(["id"])
+    valid = _once(typed_transactions(raw), "id", parts)
     return Ingested(valid, _quarantine(raw, transaction_reason()))
 
 
-def ingest_fraud_labels(raw: DataFrame) -> Ingested:
+def ingest_fraud_labels(raw: DataFrame, parts: int | None = None) -> Ingested:
     """Read the label feed: integer transaction ids and coded labels.
 
     Rows with a NULL label mean 'not labeled' and are left out; rows whose id
@@ -79,13 +84,13 @@ def ingest_fraud_labels(raw: DataFrame) -> Ingested:
     """
     txn = parse_integer("transaction_id")
     reason = F.when(txn.isNull(), F.lit("transaction_id is not an integer"))
-    valid = (raw.where(F.col("fraud_label").isNotNull())
+    typed = (raw.where(F.col("fraud_label").isNotNull())
              .withColumn("_reason", reason)
              .where(F.col("_reason").isNull())
              .select(txn.alias("transaction_id"),
                      label_code("fraud_label").alias("fraud_label"),
-                     F.col("fraud_label").alias("raw_label"))
-             .dropDuplicates(["transaction_id"]))
+                     F.col("fraud_label").alias("raw_label")))
+    valid = _once(typed, "transaction_id", parts)
     quarantine = _quarantine(raw, reason)
     return Ingested(valid, quarantine)
 

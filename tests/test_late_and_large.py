@@ -1,4 +1,4 @@
-"""Rows months late in a stream, and ids beyond a billion in the time order."""
+"""Rows months late in a stream, ids beyond a billion in the time order, and tables of many rows."""
 
 from __future__ import annotations
 
@@ -7,8 +7,12 @@ import random
 
 from pyspark.sql import functions as F
 
+from cardwatch.jobs import common, modeling
+from cardwatch.operators import joins
+from cardwatch.operators.sampling import stratified_split as split_rows
 from cardwatch.operators.timegaps import time_order_position
 from cardwatch.streaming import jobs
+from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 
@@ -30,3 +34,13 @@ def test_late_rows_count_in_running_totals(spark, tmp_path):
     txns.where("date < '2019'").coalesce(1).write.mode("append").parquet(folder)
     found = jobs.hourly_counts_stream(spark, folder, out, "*.parquet")
     assert found.agg(F.sum("transactions")).first()[0] == jobs.typed_transactions(txns).select("id").distinct().count()
+
+
+def test_large_tables_are_dealt_out_by_their_rows(spark, monkeypatch, duck_small):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1000)
+    d = data_dir("sf0.01")
+    labeled = common.labeled(spark, d)
+    rows = spark.read.parquet(f"{d}/card_txns.parquet").count()
+    assert labeled.rdd.getNumPartitions() >= rows / 1000
+    found = split_rows(labeled.where("fraud_label IN (0, 1)").select("transaction_id", "fraud_label"))
+    assert_same_rows(found.toPandas(), duck_small.sql(modeling.STRATIFIED_SPLIT_SQL).df(), key=["transaction_id"])
