@@ -92,19 +92,21 @@ def with_quantile_buckets(df: DataFrame, key: Column, partition_by: Sequence[str
 
 def running_totals(df: DataFrame, order_by: Sequence[Column], weights: Sequence[str],
                    partition_by: Sequence[str] = (), bucket: str = BUCKET,
-                   prefix: str = "before_") -> DataFrame:
+                   prefix: str = "before_", parts: int | None = None) -> DataFrame:
     """For each row, the sum of each weight over rows strictly before it.
 
     Rows are ordered by ``order_by`` within ``partition_by``; ``bucket`` names
     an order-preserving bucket column already on ``df``.  Adds one column
     ``<prefix><weight>`` per weight.  With a weight of 1 per row this is the
-    0-based row number; over distinct values it is the dense rank.
+    0-based row number; over distinct values it is the dense rank. With ``parts``,
+    the buckets are dealt out into that many parts to be ordered.
     """
     keys = [*partition_by, bucket]
     local = Window.partitionBy(*keys).orderBy(*order_by) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    with_local = df.select("*", *[F.coalesce(F.sum(w).over(local), F.lit(0)).alias(f"_local_{w}")
-                                  for w in weights])
+    dealt = df.repartition(parts, *keys) if parts else df
+    with_local = dealt.select("*", *[F.coalesce(F.sum(w).over(local), F.lit(0)).alias(f"_local_{w}")
+                                     for w in weights])
     per_bucket = df.groupBy(*keys).agg(*[F.sum(w).alias(f"_bucket_{w}") for w in weights])
     earlier = Window.partitionBy(*partition_by).orderBy(bucket) \
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.operators.joins import parts_for
 from cardwatch.operators.neighbours import nearest_neighbours
 from cardwatch.operators.ordered import hash_bucket, hash_order_key, running_totals
 
@@ -29,7 +30,8 @@ def _class_positions(df: DataFrame, label: str, id_col: str, purpose: str, seed:
     """Adds ``_pos``: the 0-based position of each row within its class in seeded hash order."""
     key = hash_order_key(F.col(id_col), purpose=purpose, seed=seed)
     keyed = df.withColumn("_h", key).withColumn("_bucket", hash_bucket(F.col("_h"))).withColumn("_one", F.lit(1))
-    ranked = running_totals(keyed, [F.col("_h"), F.col(id_col)], ["_one"], partition_by=[label])
+    ranked = running_totals(keyed, [F.col("_h"), F.col(id_col)], ["_one"], partition_by=[label],
+                            parts=parts_for(df.count(), df))
     return ranked.withColumnRenamed("before__one", "_pos").drop("_h", "_bucket", "_one")
 
 
