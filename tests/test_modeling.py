@@ -9,6 +9,7 @@ from cardwatch.jobs import modeling
 from cardwatch.operators import evaluation as ev
 from cardwatch.plans import training
 from cardwatch.plans.features import MODEL_FEATURES
+from cardwatch.session import is_complete
 from tests.conftest import data_dir
 
 
@@ -18,6 +19,17 @@ def run(spark):
                                 boosting=training.BoostingConfig(rounds=10, max_depth=3))
 
 
+def test_a_model_is_fitted_without_the_other(spark, run):
+    run.scores("random_forest")
+    assert is_complete(spark, run.path("models/random_forest/metadata"))
+    assert not is_complete(spark, run.path("models/boosted_trees/metadata"))
+
+
+def test_fits_share_rows_evenly_among_cores():
+    assert training.even_parts(0, 12) == 1 and training.even_parts(120_000, 12) == 3
+    assert training.even_parts(5_000_000, 12) == 12 and training.even_parts(50_000_000, 12) == 108
+
+
 def test_split_counts_exact(run):
     split = run.split()
     n = split.count()
