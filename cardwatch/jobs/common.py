@@ -28,7 +28,8 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_transactions(raw(spark, data_dir, "card_txns")).valid
+    txns = raw(spark, data_dir, "card_txns")
+    return ingest_transactions(txns, parts_for(txns.count(), txns)).valid
 
 
 def valid_labels(spark: SparkSession, data_dir: str) -> DataFrame:

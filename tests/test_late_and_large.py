@@ -42,5 +42,6 @@ def test_large_tables_are_dealt_out_by_their_rows(spark, monkeypatch, duck_small
     labeled = common.labeled(spark, d)
     rows = spark.read.parquet(f"{d}/card_txns.parquet").count()
     assert labeled.rdd.getNumPartitions() >= rows / 1000
+    assert common.valid_transactions(spark, d).rdd.getNumPartitions() >= rows / 1000
     found = split_rows(labeled.where("fraud_label IN (0, 1)").select("transaction_id", "fraud_label"))
     assert_same_rows(found.toPandas(), duck_small.sql(modeling.STRATIFIED_SPLIT_SQL).df(), key=["transaction_id"])
