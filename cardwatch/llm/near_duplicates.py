@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, LongType
 
 from cardwatch.llm.components import connected_components, stored
 from cardwatch.llm.words import WordHasher, mix, shingles
+from cardwatch.operators.joins import broadcast_if_small
 
 #: Registers that must agree for two documents to meet, and the number of such bands.
 #: Two documents of similarity 0.75 miss each other in all bands once in four million cases.
@@ -97,6 +98,14 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(work, "doc_id long, shingles binary")
 
 
+def named_by(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ids are among ``ids`` (doc_id, from stored rows).
+
+    While the ids are few they are broadcast, so that whole texts are not shuffled to find some of them.
+    """
+    return docs.join(broadcast_if_small(ids.distinct()), "doc_id", "left_semi")
+
+
 def estimate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Similarity from rows of registers, corrected for registers that agree by chance."""
     return ((left == right).mean(axis=-1) - CHANCE) / (1 - CHANCE)
@@ -123,8 +132,8 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent:
     side = lambda name: sketches.select(F.col("rep").alias(name), F.col("bands").alias(f"bands_{name}"))
     likely = stored(pairs.join(side("a"), "a").join(side("b"), "b")
                     .where(estimated_similarity("bands_a", "bands_b") >= percent / 100 - SLACK).select("a", "b"))
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
+    wanted = named_by(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    sets = stored(shingle_sets(wanted).dropDuplicates(["doc_id"]))
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
     size = lambda name: F.octet_length(f"set_{name}") / 8
     return (likely.join(side("b"), "b").join(side("a"), "a")
@@ -179,8 +188,8 @@ def _across_components(members: DataFrame, docs: DataFrame, percent: int) -> Dat
     parts = members.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("parts"))
     meetings = members.join(parts, "pivot").withColumn("block", F.pmod(F.xxhash64("rep"), "parts")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    sets = stored(shingle_sets(docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"))
-                  .dropDuplicates(["doc_id"])).withColumnRenamed("doc_id", "rep")
+    wanted = named_by(docs, members.select(F.col("rep").alias("doc_id")))
+    sets = stored(shingle_sets(wanted).dropDuplicates(["doc_id"])).withColumnRenamed("doc_id", "rep")
     meetings = meetings.join(sets, "rep").select(
         "pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "rep",
         "component", "bands", "shingles")

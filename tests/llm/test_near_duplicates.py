@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from cardwatch.llm.near_duplicates import joining_links, near_duplicates, registers
+from cardwatch.llm.near_duplicates import joining_links, named_by, near_duplicates, registers
 from cardwatch.llm.words import WordHasher, shingles
 from tests.conftest import data_dir
 
@@ -85,3 +85,16 @@ def test_empty_table_and_null_id(spark):
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
     rows = near_duplicates(spark.createDataFrame([(None, "a b"), (3, "a b"), (3, "a b")], schema)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in rows) == [(0, 0, True), (3, 3, True), (3, 3, True)]
+
+
+def test_texts_are_not_shuffled_to_find_a_few_of_them(spark):
+    docs = spark.range(50).selectExpr("id AS doc_id", "repeat('a ', 100) AS text")
+    ids = spark.createDataFrame([(3,), (3,), (7,), (99,), (None,)], "doc_id long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the planner took the ids for a large table
+    try:
+        found = named_by(docs, ids)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in found.collect()) == [3, 7]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
